@@ -132,6 +132,10 @@ def title_case(c: Column | str) -> Column:
     return F.array_join(fixed, "")
 
 
+def _substring_of(s: Column, n: int):
+    return lambda i: F.substring(s, i, F.lit(n))
+
+
 def char_ngrams(c: Column | str, n_min: int = 2, n_max: int = 4) -> Column:
     """All runs of ``n_min``..``n_max`` consecutive characters, with repeats."""
     s = _col(c)
@@ -139,5 +143,5 @@ def char_ngrams(c: Column | str, n_min: int = 2, n_max: int = 4) -> Column:
     for n in range(n_min, n_max + 1):
         count = F.greatest(F.length(s) - (n - 1), F.lit(0))
         idx = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
-        parts.append(F.transform(idx, lambda i, n=n: F.substring(s, i, n)))
+        parts.append(F.transform(idx, _substring_of(s, n)))
     return F.concat(*parts)

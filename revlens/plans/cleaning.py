@@ -12,6 +12,7 @@ from revlens.operators import cleaning as C
 from revlens.operators import quality as Q
 from revlens.plans.common import cleaned, cleaned_tokens, table
 from revlens.session import new_run_dir
+from revlens.plans.reference_sql import CLEANED_CTE, STOP_LIST_CTE, content_tokens_sql, strip_sql
 
 log = logging.getLogger(__name__)
 
@@ -111,3 +112,82 @@ def review_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None
         log.warning("bank %r has only %d cleaned reviews (minimum %d)", row["bank"], row["n"],
                     Q.MIN_REVIEWS_PER_BANK)
     return clean.select(*C.CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT r.* FROM review_rows r
+JOIN (SELECT min(ingest_seq) AS s FROM review_rows GROUP BY review_id) f ON r.ingest_seq = f.s"""
+
+DROP_MISSING_SQL = "SELECT * FROM review_rows WHERE review IS NOT NULL AND rating IS NOT NULL"
+
+NORMALIZE_DATES_SQL = "SELECT ingest_seq, TRY_CAST(substr(date, 1, 10) AS DATE) AS date FROM review_rows"
+
+STRIP_TEXT_SQL = f"SELECT ingest_seq, {strip_sql('review')} AS review FROM review_rows"
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {CLEANED_CTE},
+d AS (SELECT r.* FROM review_rows r JOIN firsts f ON r.ingest_seq = f.s)
+SELECT (SELECT count(*) FROM review_rows) AS rows_read,
+       (SELECT count(*) FROM review_rows) - (SELECT count(*) FROM d) AS duplicates_removed,
+       (SELECT count(*) FROM d WHERE review IS NULL OR rating IS NULL) AS missing_dropped,
+       (SELECT count(*) FROM cleaned) AS rows_kept"""
+
+REVIEWS_PER_GROUP_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT bank, count(*) AS n FROM cleaned WHERE bank IS NOT NULL GROUP BY bank ORDER BY n DESC, bank"""
+
+RATING_HISTOGRAM_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT rating, count(*) AS n FROM cleaned GROUP BY rating ORDER BY rating"""
+
+NULL_PROFILE_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT * FROM (UNPIVOT (SELECT count(*) - count(ingest_seq) AS ingest_seq, count(*) - count(review_id) AS review_id,
+    count(*) - count(review) AS review, count(*) - count(rating) AS rating, count(*) - count(date) AS date,
+    count(*) - count(bank) AS bank, count(*) - count(source) AS source FROM cleaned)
+  ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""
+
+DATE_RANGE_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT min(date) AS min_date, max(date) AS max_date FROM cleaned"""
+
+MIN_VOLUME_CHECK_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT bank, count(*) AS n FROM cleaned WHERE bank IS NOT NULL GROUP BY bank HAVING count(*) < 400"""
+
+DISTINCT_GROUPS_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT bank, min(ingest_seq) AS first_seq, CAST(row_number() OVER (ORDER BY min(ingest_seq)) AS INTEGER) AS position
+FROM cleaned WHERE bank IS NOT NULL GROUP BY bank"""
+
+DUPLICATE_REVIEW_REPORT_SQL = """
+SELECT review_id, count(*) AS copies, min(ingest_seq) AS first_seq,
+       count(DISTINCT (review, rating, date, bank, source)) = 1 AS identical
+FROM review_rows WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) >= 2"""
+
+RESULT_PREVIEW_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT ingest_seq, bank, rating,
+       CASE WHEN length(review) > 80 THEN substr(review, 1, 80) || '...' ELSE review END AS preview
+FROM cleaned ORDER BY ingest_seq LIMIT 10"""
+
+REVIEW_CLEANING_JOB_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT ingest_seq, review_id, review, rating, date, bank, source FROM cleaned"""
+
+APPROX_DISTINCT_TERMS_BY_BANK_EXACT_SQL = f"""
+WITH {CLEANED_CTE}, {STOP_LIST_CTE},
+toks AS (SELECT bank, {content_tokens_sql('review')} AS tokens FROM cleaned, stop_list WHERE bank IS NOT NULL)
+SELECT bank, (SELECT count(DISTINCT t) FROM (SELECT unnest(tokens) AS t FROM toks x WHERE x.bank = toks.bank)) AS distinct_tokens,
+       count(*) AS exact_rows
+FROM toks GROUP BY bank"""
+
+APPROX_TOP_TERMS_BY_BANK_SQL = f"""
+WITH {CLEANED_CTE}, {STOP_LIST_CTE},
+occ AS (SELECT bank, unnest({content_tokens_sql('review')}) AS token FROM cleaned, stop_list WHERE bank IS NOT NULL),
+c AS (SELECT bank, token, count(*) AS est_count FROM occ GROUP BY bank, token),
+t AS (SELECT bank, sum(est_count) AS total FROM c GROUP BY bank)
+SELECT c.bank, token, est_count FROM c JOIN t USING (bank) WHERE est_count > 0.01 * total"""

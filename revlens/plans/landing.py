@@ -9,6 +9,7 @@ from revlens.plans.common import table
 from revlens.session import new_run_dir
 from revlens.sources.catalog import REVIEW_ROWS
 from revlens.sources.csv_io import read_csv, write_csv
+from revlens.plans.reference_sql import LATEST_VERSION_CTE
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,3 +55,41 @@ def csv_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read raw review CSV files under ``path`` into the raw review schema."""
     return read_csv(spark, path, REVIEW_ROWS)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+REVIEW_LANDING_SQL = """
+SELECT a.review_id, a.content AS review, a.score AS rating, CAST(a.at AS DATE) AS date, b.bank_name AS bank,
+       'Google Play' AS source
+FROM app_reviews a LEFT JOIN bank_apps b ON a.app_id = b.app_id"""
+
+UNION_SOURCES_SQL = """
+SELECT row_number() OVER (ORDER BY b.bank_id NULLS LAST, a.app_id, a.at DESC, a.review_id, a.content, a.score) - 1
+         AS ingest_seq,
+       a.review_id, a.content AS review, a.score AS rating, CAST(a.at AS DATE) AS date, b.bank_name AS bank,
+       'Google Play' AS source
+FROM app_reviews a LEFT JOIN bank_apps b ON a.app_id = b.app_id"""
+
+NEWEST_REVIEWS_PER_APP_SQL = f"""WITH {LATEST_VERSION_CTE},
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY app_id ORDER BY "at" DESC, review_id) AS INTEGER) AS rank
+      FROM latest)
+SELECT app_id, rank, review_id, "at", score, content FROM r WHERE rank <= 500"""
+
+MONTHLY_RATING_TREND_SQL = f"""WITH {LATEST_VERSION_CTE}
+SELECT app_id, CAST(date_trunc('month', "at") AS DATE) AS month, count(*) AS n, avg(score) AS mean_score,
+       CASE WHEN count(score) > 0 THEN count(*) FILTER (WHERE score <= 2) / count(score) END AS low_share
+FROM latest GROUP BY app_id, month"""
+
+LOW_RATING_BY_VERSION_SQL = f"""WITH {LATEST_VERSION_CTE}
+SELECT app_id, app_version, count(*) AS n, count(score) AS rated,
+       CASE WHEN count(score) > 0 THEN count(*) FILTER (WHERE score <= 2) / count(score) END AS low_share
+FROM latest GROUP BY app_id, app_version"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT app_id, count(*) AS "rows",
+       count(*) FILTER (WHERE date_diff('microsecond', "at", fetched_at) > 86400000000) AS late,
+       max(date_diff('microsecond', "at", fetched_at)) / 3600000000.0 AS max_delay_hours
+FROM app_reviews GROUP BY app_id"""
+
+CSV_SINK_SQL = "SELECT * FROM review_rows"

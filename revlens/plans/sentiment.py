@@ -12,6 +12,7 @@ from revlens.operators.quality import reviews_per_group
 from revlens.operators.reports import sentiment_by_group, sentiment_distribution
 from revlens.plans.common import cleaned, scored, table
 from revlens.session import new_run_dir
+from revlens.plans.reference_sql import SCORED_CTE
 
 SEGMENT_BANK = "Nozuli Bank"
 SEGMENT_LABEL = NEGATIVE
@@ -77,3 +78,33 @@ def sentiment_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | Non
      .parquet(f"{out}/report/label_distribution_by_bank"))
     reviews_per_group(written).coalesce(1).write.mode("overwrite").parquet(f"{out}/report/reviews_per_bank")
     return written
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+_LABEL = """CASE WHEN logits IS NULL THEN NULL
+         WHEN 1 / (1 + exp(-abs(logits[2] - logits[1]))) < 0.6 THEN 'NEUTRAL'
+         WHEN logits[2] > logits[1] THEN 'POSITIVE' ELSE 'NEGATIVE' END"""
+
+SENTIMENT_LABEL_SQL = f"""
+SELECT score_id, review_id, model, {_LABEL} AS sentiment_label,
+       1 / (1 + exp(-abs(logits[2] - logits[1]))) AS sentiment_score
+FROM review_scores"""
+
+SCORED_REVIEW_TABLE_SQL = f"WITH {SCORED_CTE} SELECT * FROM scored"
+
+SEGMENT_FILTER_SQL = f"""WITH {SCORED_CTE}
+SELECT * FROM scored WHERE bank = 'Nozuli Bank' AND sentiment_label = 'NEGATIVE'"""
+
+MODEL_LABEL_DISAGREEMENT_SQL = f"""
+WITH lab AS (SELECT review_id, model, {_LABEL} AS label,
+                    row_number() OVER (PARTITION BY review_id, model ORDER BY scored_at DESC, score_id DESC) AS r
+             FROM review_scores),
+v1 AS (SELECT review_id, label FROM lab WHERE r = 1 AND model = 'sentiment-v1'),
+v2 AS (SELECT review_id, label FROM lab WHERE r = 1 AND model = 'sentiment-v2')
+SELECT v1.review_id, v1.label AS label_v1, v2.label AS label_v2
+FROM v1 JOIN v2 USING (review_id) WHERE v1.label IS DISTINCT FROM v2.label"""
+
+ORPHAN_SCORES_SQL = """
+SELECT score_id, review_id, model FROM review_scores s
+WHERE NOT EXISTS (SELECT 1 FROM review_rows r WHERE r.review_id = s.review_id)"""

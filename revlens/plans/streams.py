@@ -8,6 +8,7 @@ from revlens.sources.catalog import APP_REVIEWS, table_path
 from revlens.plans.common import table
 from revlens.session import new_run_dir
 from revlens.streaming import landed as S
+from revlens.plans.reference_sql import FIRST_FETCHED_CTE
 
 
 def run_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -35,3 +36,20 @@ def rating_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 def stream_theme_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = run_ingest(spark, base_dir, out_dir, with_themes=True)
     return S.theme_counts(spark, f"{out}/daily")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+REVIEW_STREAM_INGEST_SQL = f"""WITH {FIRST_FETCHED_CTE}
+SELECT review_id, app_id, content, score, "at", fetched_at FROM firstf"""
+
+RATING_COUNTS_STREAM_SQL = f"""WITH {FIRST_FETCHED_CTE}
+SELECT app_id, CAST("at" AS DATE) AS day, count(*) AS reviews, coalesce(sum(score), 0) AS score_sum,
+       count(score) AS rated
+FROM firstf GROUP BY app_id, day"""
+
+STREAM_THEME_COUNTS_SQL = f"""WITH {FIRST_FETCHED_CTE},
+themed AS (SELECT f.app_id, coalesce((SELECT t.theme FROM theme_rules t
+    WHERE length(f.content) > 0 AND len(list_filter(t.keywords, lambda k: contains(lower(f.content), k))) > 0
+    ORDER BY t.theme_rank LIMIT 1), 'Other') AS theme FROM firstf f)
+SELECT app_id, theme, count(*) AS reviews FROM themed GROUP BY app_id, theme"""

@@ -15,6 +15,7 @@ from revlens.plans.common import cleaned, scored, table
 from revlens.plans.keywords import BY_BANK, CORPUS, POLARITY, corpus_terms
 from revlens.sources.csv_io import write_csv
 from revlens.session import new_run_dir
+from revlens.plans.reference_sql import CLEANED_CTE, SCORED_CTE
 
 # Per-bank theme tables: vocabulary 30, top 25 keywords, banks with 20 reviews or more.
 PER_BANK_THEMES = dict(vocab_size=30, top_k=25, min_docs=20)
@@ -150,3 +151,31 @@ def result_projection(spark: SparkSession, base_dir: str, out_dir: str | None =
     export = themed.select(*EXPORT_COLUMNS)
     write_csv(export, out, mode="overwrite")
     return export
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+_THEME = """coalesce((SELECT t.theme FROM theme_rules t
+    WHERE length({text}) > 0 AND len(list_filter(t.keywords, lambda k: contains(lower({text}), k))) > 0
+    ORDER BY t.theme_rank LIMIT 1), 'Other')"""
+
+THEME_ASSIGN_SQL = f"""WITH {CLEANED_CTE}
+SELECT c.ingest_seq, {_THEME.format(text='c.review')} AS identified_theme FROM cleaned c"""
+
+THEME_MENTIONS_BY_MONTH_SQL = f"""WITH {CLEANED_CTE}
+SELECT t.theme, CAST(date_trunc('month', c.date) AS DATE) AS month, count(*) AS mentions
+FROM cleaned c JOIN theme_rules t
+  ON len(list_filter(t.keywords, lambda k: contains(lower(c.review), k))) > 0
+WHERE c.date IS NOT NULL GROUP BY t.theme, month"""
+
+KEYWORD_CHAR_NGRAMS_SQL = """
+WITH kw AS (SELECT DISTINCT theme_rank, unnest(keywords) AS keyword FROM theme_rules),
+n AS (SELECT unnest([2, 3, 4]) AS n),
+g AS (SELECT theme_rank, keyword, substr(keyword, i, n) AS ngram
+      FROM kw, n, LATERAL (SELECT unnest(range(1, length(keyword) - n + 2)) AS i)
+      WHERE keyword IS NOT NULL AND length(keyword) >= n)
+SELECT theme_rank, keyword, ngram, count(*) AS count FROM g GROUP BY theme_rank, keyword, ngram"""
+
+RESULT_PROJECTION_SQL = f"""WITH {SCORED_CTE}
+SELECT review_id, review, bank, sentiment_label, sentiment_score,
+       {_THEME.format(text='s.review')} AS identified_theme FROM scored s"""

@@ -12,6 +12,7 @@ from revlens.operators import warehouse as W
 from revlens.plans.common import cleaned, scored, table
 from revlens.session import local_path, new_run_dir
 from revlens.sources import jdbc
+from revlens.plans.reference_sql import CLEANED_CTE, SCORED_CTE, WS
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -155,3 +156,130 @@ def rating_sentiment_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def theme_sentiment_by_bank(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.theme_sentiment_by_bank(table(spark, base_dir, "bank_apps"), _stored(spark, base_dir))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+CONFORM_SCHEMA_SQL = """
+SELECT ingest_seq, review_id, bank AS bank_name, review AS review_text, CAST(rating AS INTEGER) AS rating,
+       TRY_CAST(substr(date, 1, 10) AS DATE) AS review_date, 'NEUTRAL' AS sentiment_label,
+       0.5 AS sentiment_score, 'Other' AS identified_theme, 'Google Play' AS source
+FROM review_rows"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH rep AS (SELECT review_id FROM review_rows WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) > 1),
+r AS (SELECT x.*, rep.review_id IS NOT NULL AS repeated,
+             EXISTS (SELECT 1 FROM bank_apps b WHERE b.bank_name = x.bank) AS known
+      FROM review_rows x LEFT JOIN rep ON x.review_id = rep.review_id)
+SELECT ingest_seq, 'review_id_null' AS rule FROM r WHERE review_id IS NULL
+UNION ALL SELECT ingest_seq, 'review_id_repeated' FROM r WHERE repeated
+UNION ALL SELECT ingest_seq, 'review_id_length' FROM r WHERE length(review_id) > 100
+UNION ALL SELECT ingest_seq, 'review_text_null' FROM r WHERE review IS NULL
+UNION ALL SELECT ingest_seq, 'rating_range' FROM r WHERE rating IS NOT NULL AND rating NOT IN (1, 2, 3, 4, 5)
+UNION ALL SELECT ingest_seq, 'bank_unknown' FROM r WHERE NOT known
+UNION ALL SELECT ingest_seq, 'source_length' FROM r WHERE length(source) > 50"""
+
+DIMENSION_LOOKUP_SQL = """
+SELECT r.ingest_seq, r.bank, b.bank_id, b.bank_id IS NOT NULL AS matched
+FROM review_rows r LEFT JOIN bank_apps b ON r.bank = b.bank_name"""
+
+DIMENSION_UPSERT_SQL = """
+WITH cand AS (SELECT bank AS bank_name, min(ingest_seq) AS f FROM review_rows
+              WHERE bank IS NOT NULL AND bank NOT IN (SELECT bank_name FROM bank_apps) GROUP BY bank)
+SELECT bank_id, bank_name, app_name FROM bank_apps
+UNION ALL
+SELECT (SELECT max(bank_id) FROM bank_apps) + row_number() OVER (ORDER BY f, bank_name), bank_name, NULL FROM cand"""
+
+FACT_INSERT_NEW_SQL = """
+SELECT review_id, min(ingest_seq) AS chosen_seq,
+       CASE WHEN review_id IN (SELECT review_id FROM stored_reviews) THEN 'conflict' ELSE 'inserted' END AS outcome
+FROM review_rows WHERE review_id IS NOT NULL GROUP BY review_id"""
+
+REJECTED_BANK_NAMES_SQL = f"""
+WITH c AS (SELECT bank, count(*) AS n FROM review_rows GROUP BY bank),
+norm AS (SELECT lower(regexp_replace(bank_name, '^[{WS}]+|[{WS}]+$', '', 'g')) AS k, min(bank_name) AS candidate
+         FROM bank_apps GROUP BY k)
+SELECT c.bank, c.n, norm.candidate FROM c
+LEFT JOIN norm ON lower(regexp_replace(c.bank, '^[{WS}]+|[{WS}]+$', '', 'g')) = norm.k
+WHERE c.bank IS NULL OR c.bank NOT IN (SELECT bank_name FROM bank_apps)"""
+
+STORED_VS_INCOMING_CHANGES_SQL = f"""WITH {CLEANED_CTE}
+SELECT c.review_id, c.review IS DISTINCT FROM s.review_text AS text_changed,
+       c.rating IS DISTINCT FROM s.rating AS rating_changed
+FROM cleaned c JOIN stored_reviews s ON c.review_id = s.review_id"""
+
+JDBC_EXCHANGE_SQL = "SELECT * FROM stored_reviews"
+
+_LOADED = f"""WITH {SCORED_CTE},
+themed AS (SELECT s.*, coalesce((SELECT t.theme FROM theme_rules t
+    WHERE length(s.review) > 0 AND len(list_filter(t.keywords, lambda k: contains(lower(s.review), k))) > 0
+    ORDER BY t.theme_rank LIMIT 1), 'Other') AS identified_theme FROM scored s),
+batch AS (SELECT t.review_id, b.bank_id, t.review AS review_text, t.rating, t.date AS review_date,
+                 t.sentiment_label, CAST(round(t.sentiment_score, 4) AS DECIMAL(5,4)) AS sentiment_score,
+                 t.identified_theme, t.source
+          FROM themed t JOIN bank_apps b ON t.bank = b.bank_name
+          WHERE t.review_id IS NOT NULL AND t.rating BETWEEN 1 AND 5 AND length(t.identified_theme) <= 100)
+SELECT review_id, bank_id, review_text, rating, review_date, sentiment_label, sentiment_score,
+       identified_theme, source FROM stored_reviews
+UNION ALL
+SELECT * FROM batch WHERE review_id NOT IN (SELECT review_id FROM stored_reviews)"""
+
+WAREHOUSE_LOAD_JOB_SQL = _LOADED
+WAREHOUSE_LOAD_RERUN_SQL = _LOADED
+
+REVIEW_COUNT_BY_BANK_SQL = """
+SELECT b.bank_name, count(s.review_id) AS review_count
+FROM bank_apps b LEFT JOIN stored_reviews s ON s.bank_id = b.bank_id GROUP BY b.bank_name ORDER BY b.bank_name"""
+
+AVG_RATING_BY_BANK_SQL = """
+SELECT b.bank_name, count(*) AS n_ratings,
+       CAST(round(CAST(sum(s.rating) AS DECIMAL(38,10)) / count(*), 2) AS DECIMAL(10,2)) AS avg_rating
+FROM stored_reviews s JOIN bank_apps b ON s.bank_id = b.bank_id WHERE s.rating IS NOT NULL
+GROUP BY b.bank_name ORDER BY avg_rating DESC, b.bank_name"""
+
+SENTIMENT_DISTRIBUTION_SQL = """
+SELECT sentiment_label, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS percent
+FROM stored_reviews GROUP BY sentiment_label ORDER BY n DESC, sentiment_label NULLS LAST"""
+
+SENTIMENT_BY_GROUP_SQL = """
+WITH b AS (SELECT bank_id, count(*) AS total FROM stored_reviews WHERE bank_id IS NOT NULL GROUP BY bank_id),
+l AS (SELECT unnest(['POSITIVE', 'NEUTRAL', 'NEGATIVE']) AS sentiment_label)
+SELECT b.bank_id, l.sentiment_label,
+       (SELECT count(*) FROM stored_reviews s WHERE s.bank_id = b.bank_id AND s.sentiment_label = l.sentiment_label) AS n,
+       100.0 * (SELECT count(*) FROM stored_reviews s WHERE s.bank_id = b.bank_id
+                AND s.sentiment_label = l.sentiment_label) / b.total AS percent
+FROM b, l"""
+
+POLARITY_TOTALS_SQL = """
+SELECT bank_id, count(*) AS total, count(*) FILTER (WHERE sentiment_label = 'POSITIVE') AS positive,
+       count(*) FILTER (WHERE sentiment_label = 'NEGATIVE') AS negative
+FROM stored_reviews WHERE bank_id IS NOT NULL GROUP BY bank_id"""
+
+THEME_DISTRIBUTION_SQL = """
+SELECT identified_theme, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS percent
+FROM stored_reviews GROUP BY identified_theme ORDER BY n DESC, identified_theme NULLS LAST"""
+
+NULL_AUDIT_SQL = """
+SELECT count(*) AS total_reviews,
+       sum(CASE WHEN review_text IS NULL THEN 1 ELSE 0 END) AS null_review_text,
+       sum(CASE WHEN rating IS NULL THEN 1 ELSE 0 END) AS null_rating,
+       sum(CASE WHEN sentiment_label IS NULL THEN 1 ELSE 0 END) AS null_sentiment,
+       sum(CASE WHEN bank_id IS NULL THEN 1 ELSE 0 END) AS null_bank_id
+FROM stored_reviews"""
+
+TOP_THEMES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, identified_theme) AS INTEGER) AS rank, identified_theme,
+       count(*) AS n
+FROM stored_reviews WHERE identified_theme IS NOT NULL GROUP BY identified_theme
+ORDER BY rank LIMIT 5"""
+
+RATING_SENTIMENT_CROSSTAB_SQL = """
+SELECT rating, sentiment_label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY rating) AS share
+FROM stored_reviews GROUP BY rating, sentiment_label"""
+
+THEME_SENTIMENT_BY_BANK_SQL = """
+SELECT b.bank_name, s.identified_theme, count(*) AS n,
+       count(*) FILTER (WHERE s.sentiment_label = 'NEGATIVE') AS negative,
+       count(*) FILTER (WHERE s.sentiment_label = 'POSITIVE') AS positive,
+       count(*) FILTER (WHERE s.sentiment_label = 'NEGATIVE') / count(*) AS negative_share
+FROM stored_reviews s JOIN bank_apps b ON s.bank_id = b.bank_id GROUP BY b.bank_name, s.identified_theme"""
