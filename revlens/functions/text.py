@@ -32,9 +32,9 @@ SPLIT_CONTRACTIONS = (
 _STRIP_RE = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 _WS_RUN_RE = rf"[{WHITESPACE_CLASS}]+"
 _NOT_LETTER_OR_WS_RE = rf"[^a-z{WHITESPACE_CLASS}]"
-_CONTRACTION_RE = "|".join(
-    rf"(?<=\b{a})(?={b}\b)" for a, b in SPLIT_CONTRACTIONS
-)
+_CONTRACTION_RE = r"\b(" + "|".join(rf"{a}(?={b}\b)" for a, b in SPLIT_CONTRACTIONS) + ")"
+# Each adjacent pair of words, found as a lookahead at every word start.
+_PAIR_RE = r"(?=\b([a-z]+ [a-z]+))"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,7 +58,7 @@ def clean_strict(c: Column | str) -> Column:
 
 def tokenize_clean(clean: Column | str) -> Column:
     """Split strictly cleaned text into words, splitting the six fused contractions."""
-    text = F.regexp_replace(_col(clean), _CONTRACTION_RE, " ")
+    text = F.regexp_replace(_col(clean), _CONTRACTION_RE, "$1 ")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
 
 
@@ -102,11 +102,13 @@ def replace_words(tokens: Column | str, mapping: dict[str, str]) -> Column:
 
 
 def with_bigrams(tokens: Column | str) -> Column:
-    """Tokens followed by each adjacent pair joined with one space."""
+    """Tokens (runs of a-z) followed by each adjacent pair joined with one space.
+
+    The pairs come from one regular-expression scan of the space-joined tokens,
+    which stays in generated code instead of a per-element lambda.
+    """
     t = _col(tokens)
-    n = F.greatest(F.size(t) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(t, pairs)
+    return F.concat(t, F.regexp_extract_all(F.array_join(t, " "), F.lit(_PAIR_RE), 1))
 
 
 def truncate_with_ellipsis(c: Column | str, width: int = 80) -> Column:

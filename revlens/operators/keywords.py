@@ -16,6 +16,11 @@ map-side combining; the vocabulary is a top-k per group that Spark limits per
 partition before shuffling; and document norms are computed after a single
 repartition by (group, document), which also satisfies the per-document
 aggregate and window, so the text is exchanged once.
+
+The documents' term arrays feed two branches (statistics and weights), so they
+are materialised once with a reliable checkpoint: text is tokenized once, the
+branches scan compact term arrays, and a lost executor recomputes nothing
+upstream of the checkpoint.
 """
 
 from __future__ import annotations
@@ -24,7 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_basic, letter_runs, with_bigrams
+from revlens.operators.partitioning import spread
 from revlens.operators.text_ops import remove_stopwords
+from revlens.session import checkpoint_root
 
 GLOBAL_GROUP = "_all"
 
@@ -33,7 +40,8 @@ def with_terms(docs: DataFrame, text: Column | str, stop_words: DataFrame, key:
                out: str = "terms") -> DataFrame:
     """Add ``out``: letter-run tokens of ``text`` minus stop words, plus bigrams."""
     text_col = F.col(text) if isinstance(text, str) else text
-    toks = remove_stopwords(docs.withColumn(out, letter_runs(text_col)), stop_words, out, key, min_length=0)
+    toks = remove_stopwords(spread(docs).withColumn(out, letter_runs(text_col)), stop_words, out, key,
+                            min_length=0)
     return toks.withColumn(out, with_bigrams(out))
 
 
@@ -57,8 +65,9 @@ def term_counts(docs: DataFrame, group: list[str] | str, terms: str = "terms") -
                  F.count_if(F.col("tag") == 1).alias("doc_count")))
 
 
-def _term_stats(docs: DataFrame, g: list[str], terms: str) -> tuple[DataFrame, DataFrame]:
-    """Term statistics plus, in the same pass, the document count of each group."""
+def _term_stats(docs: DataFrame, g: list[str], terms: str) -> DataFrame:
+    """Term statistics plus, in the same pass, the document count of each group
+    (the row whose term is null)."""
     marker = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(2).alias("tag")))
     tagged = F.concat(
         marker,
@@ -70,8 +79,7 @@ def _term_stats(docs: DataFrame, g: list[str], terms: str) -> tuple[DataFrame, D
              .agg(F.count_if(F.col("tag") == 0).alias("total_count"),
                   F.count_if(F.col("tag") == 1).alias("doc_count"),
                   F.count_if(F.col("tag") == 2).alias("n_docs")))
-    n_docs = stats.where(F.col("term").isNull()).select(*g, F.col("n_docs").alias("N"))
-    return stats.where(F.col("term").isNotNull()).drop("n_docs"), n_docs
+    return stats
 
 
 def tfidf_keywords(docs: DataFrame, group: list[str] | str | None, key: str = "ingest_seq",
@@ -86,9 +94,12 @@ def tfidf_keywords(docs: DataFrame, group: list[str] | str | None, key: str = "i
     if not g:
         docs = docs.withColumn(GLOBAL_GROUP, F.lit(0))
     gk = g or [GLOBAL_GROUP]
-    docs = docs.select(*gk, key, terms)
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select(*gk, key, terms).checkpoint(eager=True)
 
-    stats, n_docs = _term_stats(docs, gk, terms)
+    stats = _term_stats(docs, gk, terms).checkpoint(eager=True)
+    n_docs = stats.where(F.col("term").isNull()).select(*gk, F.col("n_docs").alias("N"))
+    stats = stats.where(F.col("term").isNotNull()).drop("n_docs")
     n_docs = n_docs.where(F.col("N") >= min_docs)
     by_count = Window.partitionBy(*gk).orderBy(F.desc("total_count"), F.asc("term"))
     vocab = (stats.withColumn("_r", F.row_number().over(by_count)).where(F.col("_r") <= vocab_size)

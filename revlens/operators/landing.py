@@ -30,17 +30,31 @@ def _pick_one(records: DataFrame, order: list[Column], key: str = "review_id") -
     return records.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+_TIE_BREAKS = ("content", "score", "app_version", "thumbs_up_count", "reply_content", "replied_at", "lang")
+
+
+def _tie_breaks(records: DataFrame) -> list[Column]:
+    """Non-null before null, then smallest, for each payload column present."""
+    out: list[Column] = []
+    for c in _TIE_BREAKS:
+        if c in records.columns:
+            out += [F.col(c).isNull(), F.col(c)]
+    return out
+
+
 def latest_versions(records: DataFrame) -> DataFrame:
     """Per review id, the record with the latest ``at``, then latest ``fetched_at``;
-    remaining ties prefer non-null content, then the smallest content."""
-    order = [-_micros("at"), -_micros("fetched_at"), F.col("content").isNull(), F.col("content")]
+    remaining ties prefer non-null content, then the smallest content (then the
+    same rule over the other columns, so the choice never depends on row order)."""
+    order = [-_micros("at"), -_micros("fetched_at"), *_tie_breaks(records)]
     return _pick_one(records, order)
 
 
 def first_fetched(records: DataFrame) -> DataFrame:
     """Per review id, the record with the earliest ``fetched_at``, then earliest ``at``;
-    remaining ties prefer non-null content, then the smallest content."""
-    order = [F.col("fetched_at"), F.col("at"), F.col("content").isNull(), F.col("content")]
+    remaining ties prefer non-null content, then the smallest content (then the
+    same rule over the other columns)."""
+    order = [F.col("fetched_at"), F.col("at"), *_tie_breaks(records)]
     return _pick_one(records, order)
 
 
@@ -114,7 +128,7 @@ def union_sources(landed: DataFrame) -> DataFrame:
     """Landed rows appended app by app (dimension order, unknown apps last by app
     id), newest first within an app, numbered 0.. without gaps."""
     order = [F.asc_nulls_last("bank_id"), F.asc("app_id"), F.desc("at"), F.asc("review_id"),
-             F.asc("review"), F.asc("rating")]
+             F.asc_nulls_last("review"), F.asc_nulls_last("rating")]
     numbered = dense_index(landed, order)
     return numbered.select("ingest_seq", "review_id", "review", "rating", "date", "bank", "source")
 

@@ -1,0 +1,19 @@
+"""Partitioning helpers for CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism if it has fewer partitions.
+
+    Text work (regular expressions, tokenizing) is CPU-bound per row; a table
+    stored in a few large files would otherwise run it in a few tasks. Inputs
+    that already have at least one partition per core are returned unchanged,
+    so on a cluster reading many files this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -96,7 +96,8 @@ def frequent_tokens(tokens: DataFrame, group: str = "bank", column: str = "token
     group is joined back, so the answer is both exact and cheap.
     """
     counts = (tokens.where(F.col(group).isNotNull())
-              .select(group, F.explode(column).alias("token"))
+              .select(group, F.explode_outer(column).alias("token"))
+              .where(F.col("token").isNotNull())
               .groupBy(group, "token").agg(F.count(F.lit(1)).alias("est_count")))
     totals = counts.groupBy(group).agg(F.sum("est_count").alias("_total"))
     return (counts.join(totals, group)

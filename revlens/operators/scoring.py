@@ -107,7 +107,7 @@ def predict_logits(df: DataFrame, text: str, model_factory: Callable[[], LogitsM
 
 
 def fit_text_classifier(labeled: DataFrame, text: str = "review", label: str = "label",
-                        num_features: int = 1 << 18, max_iter: int = 50,
+                        num_features: int = 1 << 16, max_iter: int = 20,
                         reg_param: float = 0.01) -> PipelineModel:
     """Train a two-class linear model on hashed unigrams and bigrams of ``text``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import drop_words, replace_words, tokenize
 from revlens.operators.lookups import word_list, word_map
+from revlens.operators.partitioning import spread
 
 MIN_TOKEN_LENGTH = 3
 
@@ -51,7 +52,7 @@ def lemmatize(rows: DataFrame, lemmas: DataFrame, tokens: str = "tokens",
 
 
 def tokenized(rows: DataFrame, text: str = "review", out: str = "tokens") -> DataFrame:
-    return rows.withColumn(out, tokenize(text))
+    return spread(rows).withColumn(out, tokenize(text))
 
 
 def content_tokens(rows: DataFrame, stop_words: DataFrame, text: str = "review",

@@ -27,6 +27,7 @@ from pyspark.sql.functions import pandas_udf
 from revlens.functions.text import char_ngrams, title_case
 from revlens.operators.kmeans import char_ngram_matrix, kmeans
 from revlens.operators.lookups import collect_bounded
+from revlens.operators.partitioning import spread
 
 from revlens.session import ship_by_value
 
@@ -109,7 +110,7 @@ def assign_themes(rows: DataFrame, themes: DataFrame | None, text: str = "review
         return rows.withColumn(out, F.lit(NOT_FITTED))
     rules = _rules(themes)
     if rules is not None:
-        return rows.withColumn(out, theme_expression(text, rules))
+        return spread(rows).withColumn(out, theme_expression(text, rules))
     all_rows = [(r["theme"], list(r["keywords"] or []))
                 for r in themes.select("theme_rank", "theme", "keywords").orderBy("theme_rank").toLocalIterator()]
     return rows.withColumn(out, _automaton_assign(all_rows)(F.col(text)))
@@ -122,7 +123,7 @@ def theme_mentions(rows: DataFrame, themes: DataFrame, text: str = "review", out
         raise ValueError("theme table too large to inline for mention counting")
     lowered = F.lower(F.col(text))
     hits = F.array_compact(F.array(*[F.when(_any_contains(lowered, k), F.lit(t)) for t, k in rules if k]))
-    return rows.withColumn(out, F.explode(hits))
+    return spread(rows).withColumn(out, F.explode_outer(hits)).where(F.col(out).isNotNull())
 
 
 def rule_char_ngrams(themes: DataFrame) -> DataFrame:

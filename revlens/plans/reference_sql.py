@@ -89,12 +89,12 @@ SELECT {out_cols} FROM rk WHERE rank <= {top_k}"""
 LATEST_VERSION_CTE = """latest AS (
   SELECT * EXCLUDE (r) FROM (
     SELECT *, row_number() OVER (PARTITION BY review_id
-        ORDER BY "at" DESC, fetched_at DESC, content IS NULL, content, app_id, score, thumbs_up_count,
-                 app_version, reply_content, replied_at, lang) AS r
+        ORDER BY "at" DESC, fetched_at DESC, content IS NULL, content, score IS NULL, score,
+                 app_version IS NULL, app_version, thumbs_up_count, reply_content, replied_at, lang) AS r
     FROM app_reviews) WHERE r = 1)"""
 
 FIRST_FETCHED_CTE = """firstf AS (
   SELECT * EXCLUDE (r) FROM (
     SELECT *, row_number() OVER (PARTITION BY review_id
-        ORDER BY fetched_at, "at", content IS NULL, content, app_id, score) AS r
+        ORDER BY fetched_at, "at", content IS NULL, content, score IS NULL, score) AS r
     FROM app_reviews) WHERE r = 1)"""

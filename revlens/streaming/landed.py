@@ -40,7 +40,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def _order(prefix: str = "") -> list[Column]:
     def c(n: str) -> Column:
         return F.col(prefix + n)
-    return [c("fetched_at"), c("at"), c("content").isNull(), c("content")]
+    return [c("fetched_at"), c("at"), c("content").isNull(), c("content"), c("score").isNull(), c("score")]
 
 
 def _best_struct(prefix: str = "") -> Column:
