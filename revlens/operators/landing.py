@@ -141,3 +141,17 @@ def newest_per_app(records: DataFrame, n: int = 500) -> DataFrame:
     w = Window.partitionBy("app_id").orderBy(F.desc("at"), F.asc("review_id"))
     return (latest.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("app_id", "rank", "review_id", "at", "score", "content"))
+
+
+def reply_latency_by_app(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per app over the latest version of each review: reviews, replied reviews,
+    reply share, and approximate median and 90th percentile reply delay (hours)."""
+    latest = latest_versions(records.select("review_id", "app_id", "content", "score", "at", "fetched_at",
+                                            "reply_content", "replied_at"))
+    replied = F.col("replied_at").isNotNull()
+    delay_h = F.when(replied, (_micros("replied_at") - _micros("at")) / 3_600_000_000.0)
+    q = F.percentile_approx(delay_h, [0.5, 0.9], accuracy)
+    return (latest.groupBy("app_id")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(replied).alias("replied"), q.alias("_q"))
+            .select("app_id", "reviews", "replied", (F.col("replied") / F.col("reviews")).alias("reply_share"),
+                    F.col("_q")[0].alias("p50_delay_hours"), F.col("_q")[1].alias("p90_delay_hours")))

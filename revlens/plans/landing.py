@@ -45,6 +45,10 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.late_arrival_report(_records(spark, base_dir))
 
 
+def reply_latency_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.reply_latency_by_app(_records(spark, base_dir))
+
+
 def csv_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``review_rows`` as CSV (overwriting the target) and return the records read back."""
     out = out_dir or new_run_dir(spark, "csv_sink")

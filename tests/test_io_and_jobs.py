@@ -161,3 +161,17 @@ def test_text_classifier_learns_polarity(spark):
     logits = [r["logits"] for r in S.classifier_logits(model, test).collect()]
     assert logits[0][1] > logits[0][0] and logits[1][0] > logits[1][1]
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_reply_latency_against_brute_force(spark):
+    records = _landed(spark)
+    got = {r["app_id"]: r for r in L.reply_latency_by_app(records).collect()}
+    latest = L.latest_versions(records).toPandas()
+    for app, g in latest.groupby("app_id"):
+        row = got[app]
+        assert row["reviews"] == len(g) and row["replied"] == int(g["replied_at"].notna().sum())
+        delays = sorted(((g["replied_at"] - g["at"]).dt.total_seconds() / 3600).dropna())
+        if delays:
+            assert row["p50_delay_hours"] in delays
+        else:
+            assert row["p50_delay_hours"] is None
