@@ -73,9 +73,10 @@ def ingest_first_fetched(spark: SparkSession, source: str, schema: T.StructType,
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         if path_exists(spark, table):
-            history = first_fetched(spark.read.parquet(table).where(F.col("batch_id") < batch_id)
-                                    .select(*STREAM_COLUMNS))
-            previous = history.join(updates.select("review_id"), "review_id", "left_semi")
+            touched = updates.select("review_id")
+            earlier = (spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+                       .select(*STREAM_COLUMNS).join(touched, "review_id", "left_semi"))
+            previous = first_fetched(earlier)
         else:
             previous = updates.limit(0)
         updates.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
