@@ -165,6 +165,7 @@ class LoadResult:
     inserted: int
     conflicting: int
     rejected: int
+    run_id: str = ""
     verification: dict[str, DataFrame] = field(default_factory=dict)
 
 
@@ -239,7 +240,7 @@ def load_reviews(spark: SparkSession, root: str, scored: DataFrame, theme_rules:
     batch = prepare_batch(scored, theme_rules, dim).checkpoint(eager=True)
 
     rejected = batch.where(F.size("reasons") > 0)
-    rejected.write.mode("overwrite").parquet(f"{root}/rejects/run={run_id}")
+    rejected.write.parquet(f"{root}/rejects/run={run_id}")
     accepted = batch.where(F.size("reasons") == 0)
 
     fact = read_fact(spark, root)
@@ -264,4 +265,4 @@ def load_reviews(spark: SparkSession, root: str, scored: DataFrame, theme_rules:
         "top_themes": top_themes(fact),
         "null_audit": null_audit(fact),
     }
-    return LoadResult(fact.select(*FACT_COLUMNS), inserted, conflicting, counts["rejected"], verification)
+    return LoadResult(fact.select(*FACT_COLUMNS), inserted, conflicting, counts["rejected"], run_id, verification)

@@ -95,7 +95,7 @@ def review_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = out_dir or new_run_dir(spark, "review_cleaning")
     raw = table(spark, base_dir, "review_rows")
-    C.clean_reviews(raw).write.mode("overwrite").parquet(f"{out}/cleaned")
+    C.clean_reviews(raw).write.parquet(f"{out}/cleaned")
     clean = spark.read.parquet(f"{out}/cleaned")
     reports = {
         "stage_row_counts": C.stage_row_counts(raw),
@@ -106,7 +106,7 @@ def review_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None
         "min_volume_check": Q.min_volume_check(clean),
     }
     for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out}/report/{name}")
+        df.coalesce(1).write.parquet(f"{out}/report/{name}")
     low = spark.read.parquet(f"{out}/report/min_volume_check")
     for row in low.orderBy("bank").limit(100).collect():
         log.warning("bank %r has only %d cleaned reviews (minimum %d)", row["bank"], row["n"],

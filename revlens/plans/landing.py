@@ -20,7 +20,7 @@ def review_landing(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Landed records in the raw review schema, written as the raw review table."""
     out = out_dir or new_run_dir(spark, "review_landing")
     landed = L.land_reviews(_records(spark, base_dir), table(spark, base_dir, "bank_apps"))
-    landed.select("review_id", "review", "rating", "date", "bank", "source").write.mode("overwrite").parquet(out)
+    landed.select("review_id", "review", "rating", "date", "bank", "source").write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -50,9 +50,13 @@ def reply_latency_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``review_rows`` as CSV (overwriting the target) and return the records read back."""
+    """Write ``review_rows`` as CSV and return the records read back.
+
+    Without ``out_dir`` the target is a folder made by this run, which the write
+    overwrites; a given ``out_dir`` must not exist yet.
+    """
     out = out_dir or new_run_dir(spark, "csv_sink")
-    write_csv(table(spark, base_dir, "review_rows"), out, mode="overwrite")
+    write_csv(table(spark, base_dir, "review_rows"), out, mode="errorifexists" if out_dir else "overwrite")
     return read_csv(spark, out, REVIEW_ROWS)
 
 

@@ -26,7 +26,7 @@ def sentiment_label(spark: SparkSession, base_dir: str) -> DataFrame:
 def scored_review_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write cleaned reviews with their latest stored sentiment, and return the written table."""
     out = out_dir or new_run_dir(spark, "scored_reviews")
-    scored(spark, base_dir).write.mode("overwrite").parquet(out)
+    scored(spark, base_dir).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -71,12 +71,12 @@ def sentiment_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     logits = S.classifier_logits(model, cleaned(spark, base_dir))
     result = logits.select(*[c for c in logits.columns if c != "logits"],
                            label_of("logits").alias("sentiment_label"), score_of("logits").alias("sentiment_score"))
-    result.write.mode("overwrite").parquet(f"{out}/scored")
+    result.write.parquet(f"{out}/scored")
     written = spark.read.parquet(f"{out}/scored")
-    sentiment_distribution(written).coalesce(1).write.mode("overwrite").parquet(f"{out}/report/label_distribution")
-    (sentiment_by_group(written, "bank").coalesce(1).write.mode("overwrite")
+    sentiment_distribution(written).coalesce(1).write.parquet(f"{out}/report/label_distribution")
+    (sentiment_by_group(written, "bank").coalesce(1).write
      .parquet(f"{out}/report/label_distribution_by_bank"))
-    reviews_per_group(written).coalesce(1).write.mode("overwrite").parquet(f"{out}/report/reviews_per_bank")
+    reviews_per_group(written).coalesce(1).write.parquet(f"{out}/report/reviews_per_bank")
     return written
 
 

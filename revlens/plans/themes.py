@@ -121,7 +121,7 @@ def group_insights(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyword_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-bank keyword report and return it."""
     out = out_dir or new_run_dir(spark, "keyword_report")
-    group_insights(spark, base_dir).write.mode("overwrite").parquet(f"{out}/report")
+    group_insights(spark, base_dir).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -130,17 +130,17 @@ def theme_discovery_job(spark: SparkSession, base_dir: str, out_dir: str | None
     and write the themed reviews, theme table, distribution, per-bank themes and a
     preview. Returns the written themed reviews."""
     out = out_dir or new_run_dir(spark, "theme_discovery")
-    theme_fit(spark, base_dir).write.mode("overwrite").parquet(f"{out}/themes")
+    theme_fit(spark, base_dir).write.parquet(f"{out}/themes")
     themes = spark.read.parquet(f"{out}/themes")
     rows = cleaned(spark, base_dir)
     themed = TH.assign_themes(rows, themes).select("ingest_seq", "review_id", "review", "bank", "identified_theme")
-    themed.write.mode("overwrite").parquet(f"{out}/themed_reviews")
+    themed.write.parquet(f"{out}/themed_reviews")
     written = spark.read.parquet(f"{out}/themed_reviews")
-    theme_distribution(written).coalesce(1).write.mode("overwrite").parquet(f"{out}/report/theme_distribution")
-    themes_by_group(spark, base_dir).write.mode("overwrite").parquet(f"{out}/report/themes_by_bank")
+    theme_distribution(written).coalesce(1).write.parquet(f"{out}/report/theme_distribution")
+    themes_by_group(spark, base_dir).write.parquet(f"{out}/report/themes_by_bank")
     (written.orderBy("ingest_seq").limit(10)
      .select("ingest_seq", "bank", "identified_theme", truncate_with_ellipsis("review").alias("preview"))
-     .coalesce(1).write.mode("overwrite").parquet(f"{out}/report/preview"))
+     .coalesce(1).write.parquet(f"{out}/report/preview"))
     return written
 
 
@@ -149,7 +149,7 @@ def result_projection(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "result_export")
     themed = TH.assign_themes(scored(spark, base_dir), table(spark, base_dir, "theme_rules"))
     export = themed.select(*EXPORT_COLUMNS)
-    write_csv(export, out, mode="overwrite")
+    write_csv(export, out)
     return export
 
 

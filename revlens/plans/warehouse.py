@@ -29,7 +29,7 @@ def dimension_lookup(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Bank ids of incoming rows; rejected (unmatched) rows are written with their bank value."""
     out = out_dir or new_run_dir(spark, "dimension_lookup")
     looked = W.dimension_lookup(table(spark, base_dir, "review_rows"), table(spark, base_dir, "bank_apps"))
-    looked.where(~F.col("matched")).select("ingest_seq", "bank").write.mode("overwrite").parquet(f"{out}/rejected")
+    looked.where(~F.col("matched")).select("ingest_seq", "bank").write.parquet(f"{out}/rejected")
     return looked
 
 
@@ -76,11 +76,11 @@ def jdbc_exchange(spark: SparkSession, base_dir: str, url: str | None = None) ->
     Without ``url`` the rows go to an embedded Derby database in a fresh folder,
     which only this Spark process can open.
     """
-    driver = None
+    driver, mode = None, "errorifexists"
     if url is None:
         url = f"jdbc:derby:{local_path(new_run_dir(spark, 'jdbc'))}/db;create=true"
-        driver = DERBY_DRIVER
-    jdbc.write_table(table(spark, base_dir, "stored_reviews"), url, "reviews", driver=driver, mode="overwrite")
+        driver, mode = DERBY_DRIVER, "overwrite"
+    jdbc.write_table(table(spark, base_dir, "stored_reviews"), url, "reviews", driver=driver, mode=mode)
     back = jdbc.read_table(spark, url, "reviews", driver=driver)
     return back.select(
         F.col("review_id"), F.col("bank_id").cast("long"), F.col("review_text"), F.col("rating").cast("int"),
@@ -100,7 +100,7 @@ def warehouse_load_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     root = out_dir or new_run_dir(spark, "warehouse")
     result = warehouse_load(spark, base_dir, root)
     for name, df in result.verification.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/verification/{name}")
+        df.coalesce(1).write.parquet(f"{root}/verification/run={result.run_id}/{name}")
     return result.fact
 
 

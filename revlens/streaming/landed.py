@@ -5,9 +5,10 @@
 with Spark's stateful streaming aggregation: state lives in the checkpointed
 state store, so a restart resumes without loss, and records arriving late, in
 any order, still replace a worse record. Each micro-batch writes the records
-whose best version changed to ``<table>/batch_id=N`` (overwritten on replay,
-so a retried batch is idempotent); the current review table is the best record
-per id over those rows.
+whose best version changed to ``<table>/batch_id=N``; a replayed batch appends
+the same rows again, which readers collapse (the best record per id, and one
+change row per batch and key), so nothing is ever deleted and replays are
+harmless. The current review table is the best record per id over those rows.
 
 Alongside, ``<counts>/batch_id=N`` receives signed changes of daily counts:
 +1 for a review's new best record and -1 for the record it replaced, so daily
@@ -79,17 +80,17 @@ def ingest_first_fetched(spark: SparkSession, source: str, schema: T.StructType,
             previous = first_fetched(earlier)
         else:
             previous = updates.limit(0)
-        updates.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        updates.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
         changes = _day_changes(updates, 1).unionByName(_day_changes(previous, -1))
         (changes.groupBy("app_id", "day").agg(*[F.sum(c).alias(c) for c in ("reviews", "score_sum", "rated")])
-         .write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}"))
+         .write.mode("append").parquet(f"{counts}/batch_id={batch_id}"))
         if themes is not None:
             new_t = assign_themes(updates, themes, text="content", out="theme").select(
                 "app_id", "theme", F.lit(1).cast("long").alias("reviews"))
             old_t = assign_themes(previous, themes, text="content", out="theme").select(
                 "app_id", "theme", F.lit(-1).cast("long").alias("reviews"))
             (new_t.unionByName(old_t).groupBy("app_id", "theme").agg(F.sum("reviews").alias("reviews"))
-             .write.mode("overwrite").parquet(f"{counts}_themes/batch_id={batch_id}"))
+             .write.mode("append").parquet(f"{counts}_themes/batch_id={batch_id}"))
 
     query = (best.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -104,14 +105,20 @@ def current_reviews(spark: SparkSession, table: str) -> DataFrame:
     return first_fetched(spark.read.parquet(table).select(*STREAM_COLUMNS))
 
 
+def _once_per_batch(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """One change row per (batch, key): a replayed batch wrote identical rows."""
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    return changes.groupBy("batch_id", *keys).agg(*[F.first(c).alias(c) for c in values])
+
+
 def daily_counts(spark: SparkSession, counts: str) -> DataFrame:
     """Daily reviews, star sums and rated reviews per app from the signed change log."""
-    return (spark.read.parquet(counts).groupBy("app_id", "day")
+    return (_once_per_batch(spark.read.parquet(counts), ["app_id", "day"]).groupBy("app_id", "day")
             .agg(*[F.sum(c).alias(c) for c in ("reviews", "score_sum", "rated")])
             .where(F.col("reviews") > 0))
 
 
 def theme_counts(spark: SparkSession, counts: str) -> DataFrame:
     """Reviews per app and theme from the signed theme change log."""
-    return (spark.read.parquet(f"{counts}_themes").groupBy("app_id", "theme")
+    return (_once_per_batch(spark.read.parquet(f"{counts}_themes"), ["app_id", "theme"]).groupBy("app_id", "theme")
             .agg(F.sum("reviews").alias("reviews")).where(F.col("reviews") > 0))
