@@ -27,7 +27,7 @@ from pyspark.sql.functions import pandas_udf
 
 from revlens.functions.sentiment import sentiment_label, sentiment_score
 
-from revlens.session import ship_by_value
+from revlens.session import checkpoint_root, ship_by_value
 
 ship_by_value(__name__)
 
@@ -107,7 +107,7 @@ def predict_logits(df: DataFrame, text: str, model_factory: Callable[[], LogitsM
 
 
 def fit_text_classifier(labeled: DataFrame, text: str = "review", label: str = "label",
-                        num_features: int = 1 << 16, max_iter: int = 20,
+                        num_features: int = 1 << 16, max_iter: int = 10,
                         reg_param: float = 0.01) -> PipelineModel:
     """Train a two-class linear model on hashed unigrams and bigrams of ``text``.
 
@@ -125,7 +125,11 @@ def fit_text_classifier(labeled: DataFrame, text: str = "review", label: str = "
                            regParam=reg_param, rawPredictionCol="_raw", probabilityCol="_prob",
                            predictionCol="_pred"),
     ]
-    return Pipeline(stages=stages).fit(labeled)
+    checkpoint_root(labeled.sparkSession)
+    # Each estimator stage re-reads its input; materialise it once so upstream
+    # joins and cleaning run once and a lost executor restarts from here.
+    data = labeled.select(text, label).checkpoint(eager=True)
+    return Pipeline(stages=stages).fit(data)
 
 
 def classifier_logits(model: PipelineModel, df: DataFrame, out: str = "logits") -> DataFrame:
