@@ -12,7 +12,7 @@ from revlens.operators import cleaning as C
 from revlens.operators import quality as Q
 from revlens.plans.common import cleaned, cleaned_tokens, table
 from revlens.session import new_run_dir
-from revlens.plans.reference_sql import CLEANED_CTE, STOP_LIST_CTE, content_tokens_sql, strip_sql
+from revlens.plans.expected_sql import CLEANED_CTE, STOP_LIST_CTE, content_tokens_sql, strip_sql
 
 log = logging.getLogger(__name__)
 

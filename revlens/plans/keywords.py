@@ -10,7 +10,7 @@ from revlens.functions.text import clean_basic
 from revlens.operators import keywords as K
 from revlens.operators.text_ops import preprocess
 from revlens.plans.common import cleaned, scored, table
-from revlens.plans.reference_sql import (CLEANED_CTE, LEMMA_MAP_CTE, SCORED_CTE, STOP_LIST_CTE,
+from revlens.plans.expected_sql import (CLEANED_CTE, LEMMA_MAP_CTE, SCORED_CTE, STOP_LIST_CTE,
                                          basic_sql, lemmatized_sql, terms_sql, tfidf_sql)
 
 # Settings of the keyword reports: vocabulary size, keywords kept, minimum documents.

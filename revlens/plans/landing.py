@@ -9,7 +9,7 @@ from revlens.plans.common import table
 from revlens.session import new_run_dir
 from revlens.sources.catalog import REVIEW_ROWS
 from revlens.sources.csv_io import read_csv, write_csv
-from revlens.plans.reference_sql import LATEST_VERSION_CTE
+from revlens.plans.expected_sql import LATEST_VERSION_CTE
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from revlens.operators.quality import reviews_per_group
 from revlens.operators.reports import sentiment_by_group, sentiment_distribution
 from revlens.plans.common import cleaned, scored, table
 from revlens.session import new_run_dir
-from revlens.plans.reference_sql import SCORED_CTE
+from revlens.plans.expected_sql import SCORED_CTE
 
 SEGMENT_BANK = "Nozuli Bank"
 SEGMENT_LABEL = NEGATIVE

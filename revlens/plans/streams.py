@@ -8,7 +8,7 @@ from revlens.sources.catalog import APP_REVIEWS, table_path
 from revlens.plans.common import table
 from revlens.session import new_run_dir
 from revlens.streaming import landed as S
-from revlens.plans.reference_sql import FIRST_FETCHED_CTE
+from revlens.plans.expected_sql import FIRST_FETCHED_CTE
 
 
 def run_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.functions import text as X
 from revlens.operators.text_ops import content_tokens, lemmatize as lemmatize_tokens, preprocess
 from revlens.plans.common import table
-from revlens.plans.reference_sql import (LEMMA_MAP_CTE, STOP_LIST_CTE, basic_sql,
+from revlens.plans.expected_sql import (LEMMA_MAP_CTE, STOP_LIST_CTE, basic_sql,
                                          content_tokens_sql, lemmatized_sql, strict_sql, tokens_sql)
 
 

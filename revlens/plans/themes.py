@@ -15,7 +15,7 @@ from revlens.plans.common import cleaned, scored, table
 from revlens.plans.keywords import BY_BANK, CORPUS, POLARITY, corpus_terms
 from revlens.sources.csv_io import write_csv
 from revlens.session import new_run_dir
-from revlens.plans.reference_sql import CLEANED_CTE, SCORED_CTE
+from revlens.plans.expected_sql import CLEANED_CTE, SCORED_CTE
 
 # Per-bank theme tables: vocabulary 30, top 25 keywords, banks with 20 reviews or more.
 PER_BANK_THEMES = dict(vocab_size=30, top_k=25, min_docs=20)

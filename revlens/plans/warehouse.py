@@ -12,7 +12,7 @@ from revlens.operators import warehouse as W
 from revlens.plans.common import cleaned, scored, table
 from revlens.session import local_path, new_run_dir
 from revlens.sources import jdbc
-from revlens.plans.reference_sql import CLEANED_CTE, SCORED_CTE, WS
+from revlens.plans.expected_sql import CLEANED_CTE, SCORED_CTE, WS
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
