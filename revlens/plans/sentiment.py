@@ -44,6 +44,20 @@ def orphan_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.orphan_scores(table(spark, base_dir, "review_scores"), table(spark, base_dir, "review_rows"))
 
 
+def sentiment_trend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bank and month of the review date: scored reviews and the shares of
+    POSITIVE and NEGATIVE labels among them (reviews without a stored score are
+    left out)."""
+    rows = scored(spark, base_dir).where(F.col("bank").isNotNull() & F.col("date").isNotNull()
+                                        & F.col("sentiment_label").isNotNull())
+    return (rows.groupBy("bank", F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("scored"),
+                 F.count_if(F.col("sentiment_label") == POSITIVE).alias("_pos"),
+                 F.count_if(F.col("sentiment_label") == NEGATIVE).alias("_neg"))
+            .select("bank", "month", "scored", (F.col("_pos") / F.col("scored")).alias("positive_share"),
+                    (F.col("_neg") / F.col("scored")).alias("negative_share")))
+
+
 def fit_sentiment_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """A two-class text model distilled from the stored model outputs.
 
@@ -108,3 +122,10 @@ FROM v1 JOIN v2 USING (review_id) WHERE v1.label IS DISTINCT FROM v2.label"""
 ORPHAN_SCORES_SQL = """
 SELECT score_id, review_id, model FROM review_scores s
 WHERE NOT EXISTS (SELECT 1 FROM review_rows r WHERE r.review_id = s.review_id)"""
+
+SENTIMENT_TREND_BY_MONTH_SQL = f"""WITH {SCORED_CTE}
+SELECT bank, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS scored,
+       count(*) FILTER (WHERE sentiment_label = 'POSITIVE') / count(*) AS positive_share,
+       count(*) FILTER (WHERE sentiment_label = 'NEGATIVE') / count(*) AS negative_share
+FROM scored WHERE bank IS NOT NULL AND date IS NOT NULL AND sentiment_label IS NOT NULL
+GROUP BY bank, month"""
