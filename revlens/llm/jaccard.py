@@ -26,7 +26,7 @@ from revlens.llm.components import connected_components
 from revlens.llm.hashing import mix, shingle_sets
 from revlens.session import checkpoint_root
 
-COUNTERS = 1 << 20
+COUNTERS = 1 << 24
 COUNTER_ROWS = 256
 BLOCK_SETS = 2048
 
@@ -46,24 +46,28 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     width = COUNTERS // COUNTER_ROWS
 
     def count(batches):
-        totals = np.zeros(COUNTERS, dtype=np.int64)
+        totals = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for shingles in shingle_sets(batch["text"]):
                 totals[(shingles % np.uint64(COUNTERS)).astype(np.int64)] += 1
-        rows = totals.astype(np.uint32).reshape(COUNTER_ROWS, width)
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_ROWS), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())], ["run", "counts"])
+        for run, counts in enumerate(totals.reshape(COUNTER_ROWS, width)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([run], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["run", "counts"])
 
     def total(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for run, counts in zip(batch["run"].to_pylist(), batch["counts"]):
-                sums[run] = sums.get(run, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                sums[run] = sums.get(run, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([np.log2(s + 1).astype(np.uint8).tobytes() for s in sums.values()], pa.binary())], ["run", "counts"])
+            [pa.array(list(sums), pa.int32()), pa.array([(4 * np.log2(s + 1.0)).astype(np.uint8).tobytes() for s in sums.values()], pa.binary())], ["run", "counts"])
 
     rows = (docs.select("text").mapInArrow(count, "run int, counts binary").repartition("run")
             .mapInArrow(total, "run int, counts binary").collect())
-    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows)), np.uint8) if rows else np.zeros(COUNTERS, np.uint8)
+    counts = np.zeros((COUNTER_ROWS, width), np.uint8)
+    for row in rows:
+        counts[row["run"]] = np.frombuffer(row["counts"], np.uint8)
+    return counts.ravel()
 
 
 def chain(shingle: np.ndarray, node: np.ndarray, size: np.ndarray, reach: np.ndarray,
@@ -83,6 +87,8 @@ def chain(shingle: np.ndarray, node: np.ndarray, size: np.ndarray, reach: np.nda
     apart = new_list.copy()
     apart[1:] |= 100 * most[:-1] < percent * size[1:]
     starts = np.flatnonzero(apart)
+    if not len(starts):
+        return node, node, (shingle, node, size, reach)
     leader = np.repeat(node[starts], np.diff(np.append(starts, len(node))))
     joined = leader != node
     return leader[joined], node[joined], (shingle[starts], node[starts], size[starts], np.maximum.reduceat(reach, starts))
@@ -91,18 +97,14 @@ def chain(shingle: np.ndarray, node: np.ndarray, size: np.ndarray, reach: np.nda
 def family_edges(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """Edges (``a``, ``b``) between classes of texts that may link, directly or through others."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
-    names = ["shingle", "node", "size", "reach", "other"]
-    schema = "shingle long, node long, size long, reach long, other long"
+    names = ["shingle", "node", "span"]
 
     def rows(a, b, blocks):
-        edges, entries = len(a), len(blocks[0])
-        empty = pa.nulls(edges, pa.int64())
-        if edges:
-            pairs = np.unique(np.stack([a, b], axis=1), axis=0)
-            empty = pa.nulls(len(pairs), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(mix(pairs.view(np.uint64)[:, 1]).view(np.int64)), pa.array(pairs[:, 0]), empty, empty, pa.array(pairs[:, 1])], names)
-        if entries:
-            yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in blocks), pa.nulls(entries, pa.int64())], names)
+        """Index entries, and edges as entries of span 0 between the nodes ``shingle`` and ``node``."""
+        shingle, node, size, reach = blocks
+        pairs = np.unique(np.stack([a, b], axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([pairs[:, 0], shingle])), pa.array(np.concatenate([pairs[:, 1], node])),
+                                          pa.array(np.concatenate([np.zeros(len(pairs), np.int64), size << 32 | reach]))], names)
 
     def index(batches):
         for batch in batches:
@@ -122,18 +124,17 @@ def family_edges(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame
     def lists(batches):
         parts = []
         for batch in batches:
-            known = np.flatnonzero(batch["other"].is_valid().to_numpy(zero_copy_only=False))
-            if len(known):
-                edges = batch.take(pa.array(known))
-                yield pa.RecordBatch.from_arrays([edges["node"], edges["other"]], ["a", "b"])
-            entries = batch.filter(batch["other"].is_null())
-            parts.append([entries[c].to_numpy() for c in names[:4]])
-        if parts and sum(len(p[0]) for p in parts):
+            shingle, node, span = (batch[c].to_numpy() for c in names)
+            edge = span == 0
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[edge]), pa.array(node[edge])], ["a", "b"])
+            parts.append([x[~edge] for x in (shingle, node, span >> 32, span & 0xFFFFFFFF)])
+        if parts:
             a, b, _ = chain(*(np.concatenate(x) for x in zip(*parts)), percent)
             pairs = np.unique(np.stack([a, b], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return docs.select("text").mapInArrow(index, schema).repartition("shingle").mapInArrow(lists, "a long, b long").distinct()
+    return (docs.select("text").mapInArrow(index, "shingle long, node long, span long").repartition("shingle")
+            .mapInArrow(lists, "a long, b long").distinct())
 
 
 def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
