@@ -117,21 +117,10 @@ def truncate_with_ellipsis(c: Column | str, width: int = 80) -> Column:
     return F.when(F.length(s) > width, F.concat(F.substring(s, 1, width), F.lit("..."))).otherwise(s)
 
 
-_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
-
-
 def title_case(c: Column | str) -> Column:
-    """Title-case as Python's ``str.title``: a cased letter after a non-cased
-    character is upper-cased, any other cased letter lower-cased."""
-    runs = F.regexp_extract_all(_col(c), F.lit(rf"([{_CASED}]+|[^{_CASED}]+)"), 1)
-    fixed = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(rf"^[{_CASED}]"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.array_join(fixed, "")
+    """Title-case: a letter at the start or after a non-letter is upper-cased, any other letter lower-cased."""
+    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    return F.array_join(F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))), "")
 
 
 def _substring_of(s: Column, n: int):

@@ -11,16 +11,11 @@ Scoring follows the usual smoothed TF-IDF of a bag-of-words vectorizer:
 4. A term's score is the sum of its normalised weights over the group's N
    documents, divided by N (empty documents included).
 
-Every group is fitted at once: term statistics are one grouped aggregate with
-map-side combining; the vocabulary is a top-k per group that Spark limits per
-partition before shuffling; and document norms are computed after a single
-repartition by (group, document), which also satisfies the per-document
-aggregate and window, so the text is exchanged once.
-
-The documents' term arrays feed two branches (statistics and weights), so they
-are materialised once with a reliable checkpoint: text is tokenized once, the
-branches scan compact term arrays, and a lost executor recomputes nothing
-upstream of the checkpoint.
+Every group is fitted at once. Term statistics are one grouped aggregate with
+map-side combining, and the vocabulary is a top-k per group that Spark limits per
+partition before shuffling. Each document is then weighed inside its own row
+against its group's vocabulary, so only partial sums per group and term are
+shuffled, never term occurrences.
 """
 
 from __future__ import annotations
@@ -29,18 +24,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_basic, letter_runs, with_bigrams
-from revlens.operators.partitioning import spread
 from revlens.operators.text_ops import remove_stopwords
 from revlens.session import checkpoint_root
 
 GLOBAL_GROUP = "_all"
+# Vocabularies are broadcast up to this many groups, each of at most vocab_size terms; more are joined.
+BROADCAST_GROUPS = 10_000
 
 
 def with_terms(docs: DataFrame, text: Column | str, stop_words: DataFrame, key: str = "ingest_seq",
                out: str = "terms") -> DataFrame:
     """Add ``out``: letter-run tokens of ``text`` minus stop words, plus bigrams."""
     text_col = F.col(text) if isinstance(text, str) else text
-    toks = remove_stopwords(spread(docs).withColumn(out, letter_runs(text_col)), stop_words, out, key,
+    toks = remove_stopwords(docs.withColumn(out, letter_runs(text_col)), stop_words, out, key,
                             min_length=0)
     return toks.withColumn(out, with_bigrams(out))
 
@@ -95,27 +91,28 @@ def tfidf_keywords(docs: DataFrame, group: list[str] | str | None, key: str = "i
         docs = docs.withColumn(GLOBAL_GROUP, F.lit(0))
     gk = g or [GLOBAL_GROUP]
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(*gk, key, terms).checkpoint(eager=True)
-
-    stats = _term_stats(docs, gk, terms).checkpoint(eager=True)
-    n_docs = stats.where(F.col("term").isNull()).select(*gk, F.col("n_docs").alias("N"))
-    stats = stats.where(F.col("term").isNotNull()).drop("n_docs")
-    n_docs = n_docs.where(F.col("N") >= min_docs)
-    by_count = Window.partitionBy(*gk).orderBy(F.desc("total_count"), F.asc("term"))
-    vocab = (stats.withColumn("_r", F.row_number().over(by_count)).where(F.col("_r") <= vocab_size)
-             .join(n_docs, gk)
-             .select(*gk, "term", (F.log((F.col("N") + 1) / (F.col("doc_count") + 1)) + 1).alias("idf")))
-
-    occurrences = (docs.select(*gk, key, F.explode(terms).alias("term"))
-                   .join(vocab, [*gk, "term"])
-                   .repartition(*gk, key))
-    per_doc = (occurrences.groupBy(*gk, key, "term", "idf").agg(F.count(F.lit(1)).alias("_tf"))
-               .withColumn("_w", F.col("_tf") * F.col("idf")))
-    doc = Window.partitionBy(*gk, key)
-    normed = per_doc.withColumn("_wn", F.col("_w") / F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(doc)))
-    scored = (normed.groupBy(*gk, "term").agg(F.sum("_wn").alias("_s"))
-              .join(n_docs, gk)
-              .withColumn("score", F.col("_s") / F.col("N")))
+    docs = docs.select(*gk, terms)
+    stats = _term_stats(docs, gk, terms)
+    # The row without a term carries the group's document count and sorts first.
+    by_count = Window.partitionBy(*gk).orderBy(F.col("term").isNotNull(), F.desc("total_count"), F.asc("term"))
+    vocab = (stats.withColumn("_r", F.row_number().over(by_count)).where(F.col("_r") <= vocab_size + 1)
+             .groupBy(*gk).agg(F.max("n_docs").alias("N"), F.collect_list(
+                 F.when(F.col("term").isNotNull(), F.struct("term", "doc_count"))).alias("_v"))
+             .where((F.col("N") >= min_docs) & (F.size("_v") > 0))
+             .select(*gk, "N", F.map_from_entries(F.transform("_v", lambda v: F.struct(
+                 v["term"], F.log((F.col("N") + 1) / (v["doc_count"] + 1)) + 1))).alias("idf"))
+             .checkpoint(eager=True))
+    if vocab.count() <= BROADCAST_GROUPS:
+        vocab = F.broadcast(vocab)
+
+    hits = F.array_intersect(terms, F.map_keys("idf"))
+    docs = docs.join(vocab, gk).select(*gk, "N", terms, "idf", hits.alias("_hits")).where(F.size("_hits") > 0)
+    weights = F.transform("_hits", lambda t: F.struct(
+        t.alias("term"), ((F.size(terms) - F.size(F.array_remove(terms, t))) * F.element_at("idf", t)).alias("w")))
+    docs = docs.select(*gk, "N", weights.alias("_w"))
+    norm = F.sqrt(F.aggregate("_w", F.lit(0.0), lambda total, w: total + w["w"] * w["w"]))
+    scored = (docs.select(*gk, "N", norm.alias("_norm"), F.inline("_w"))
+              .groupBy(*gk, "term").agg((F.sum(F.col("w") / F.col("_norm")) / F.max("N")).alias("score")))
     by_score = Window.partitionBy(*gk).orderBy(F.desc(F.round("score", 9)), F.asc("term"))
     ranked = (scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top_k)
               .select(*g, "rank", "term", "score"))

@@ -107,7 +107,7 @@ def predict_logits(df: DataFrame, text: str, model_factory: Callable[[], LogitsM
 
 
 def fit_text_classifier(labeled: DataFrame, text: str = "review", label: str = "label",
-                        num_features: int = 1 << 16, max_iter: int = 10,
+                        num_features: int = 1 << 16, max_iter: int = 20,
                         reg_param: float = 0.01) -> PipelineModel:
     """Train a two-class linear model on hashed unigrams and bigrams of ``text``.
 
@@ -133,7 +133,7 @@ def fit_text_classifier(labeled: DataFrame, text: str = "review", label: str = "
 
 
 def classifier_logits(model: PipelineModel, df: DataFrame, out: str = "logits") -> DataFrame:
-    """Add ``out``: the model's (negative, positive) margins as logits."""
+    """Add ``out``: (negative, positive) logits whose softmax is the model's own probability."""
     scored = model.transform(df)
-    return scored.withColumn(out, vector_to_array("_raw")).drop(
+    return scored.withColumn(out, F.transform(vector_to_array("_raw"), lambda margin: margin / 2)).drop(
         "_text", "_words", "_pairs", "_terms", "_tf", "_features", "_raw", "_prob", "_pred")

@@ -5,9 +5,7 @@ model), ``theme_rank`` (priority, 1 first), ``theme`` and ``keywords`` (in
 keyword rank order).
 
 Assignment gives each review the first theme, by rank, with any keyword that is
-a substring of the lower-cased text, else ``Other``. A theme table proven small
-by a bounded collect is compiled into one ``CASE WHEN ... contains`` projection;
-a larger one is matched with an Aho-Corasick automaton in a pandas UDF.
+a substring of the lower-cased text, else ``Other``.
 
 Learning clusters each group's ranked keywords by k-means on character n-gram
 counts (``applyInPandas``, one small group per task call) and names each
@@ -16,18 +14,13 @@ cluster by its first three keywords, title-cased.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from revlens.functions.text import char_ngrams, title_case
 from revlens.operators.kmeans import char_ngram_matrix, kmeans
-from revlens.operators.lookups import collect_bounded
-from revlens.operators.partitioning import spread
 
 from revlens.session import ship_by_value
 
@@ -37,67 +30,22 @@ OTHER = "Other"
 NOT_FITTED = "Not Fitted"
 GENERAL = "General Themes"
 N_THEMES = 5
-# Largest number of keywords compiled into a CASE expression.
-RULE_KEYWORD_LIMIT = 2_000
 
 
 # ---------------------------------------------------------------- assignment
 
-def _rules(themes: DataFrame) -> list[tuple[str, list[str]]] | None:
-    rows = collect_bounded(themes.select("theme_rank", "theme", "keywords").orderBy("theme_rank"),
-                           RULE_KEYWORD_LIMIT)
-    if rows is None:
-        return None
-    rules = [(r["theme"], [k for k in (r["keywords"] or []) if k is not None]) for r in rows]
-    if sum(len(k) for _, k in rules) > RULE_KEYWORD_LIMIT:
-        return None
-    return rules
-
-
-def _any_contains(text: Column, keywords: list[str]) -> Column:
-    cond = F.lit(False)
-    for kw in keywords:
-        cond = cond | text.contains(kw)
-    return cond
-
-
-def theme_expression(text: Column | str, rules: list[tuple[str, list[str]]]) -> Column:
-    """First matching theme of ``rules`` (in order) for ``text``, else Other."""
-    src = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(src)
-    expr = F.when(src.isNull() | (F.length(src) == 0), F.lit(OTHER))
-    for theme, keywords in rules:
-        if keywords:
-            expr = expr.when(_any_contains(lowered, keywords), F.lit(theme))
-    return expr.otherwise(F.lit(OTHER))
-
-
-def _automaton_assign(rules: list[tuple[str, list[str]]]):
-    import ahocorasick
-
-    @pandas_udf("string")
-    def assign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        auto = ahocorasick.Automaton()
-        best: dict[str, int] = {}
-        for idx, (_, kws) in enumerate(rules):
-            for kw in kws:
-                if kw and kw not in best:
-                    best[kw] = idx
-        for kw, idx in best.items():
-            auto.add_word(kw, idx)
-        if best:
-            auto.make_automaton()
-        for texts in batches:
-            out = []
-            for t in texts:
-                if t is None or t == "" or not best:
-                    out.append(OTHER)
-                    continue
-                hit = min((idx for _, idx in auto.iter(t.lower())), default=None)
-                out.append(OTHER if hit is None else rules[hit][0])
-            yield pd.Series(out)
-
-    return assign
+def _with_matches(rows: DataFrame, themes: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: names of all themes, by rank, with a keyword that occurs in the lower-cased text.
+
+    The theme table enters the plan as one value, whatever its number of keywords. An
+    empty keyword occurs in every text; null and empty texts match no theme.
+    """
+    rules = themes.agg(F.sort_array(F.collect_list(F.struct("theme_rank", "theme", "keywords")))).scalar()
+    hits = F.filter("_rules", lambda rule: F.coalesce(F.exists(
+        rule["keywords"], lambda keyword: F.coalesce(F.contains("_lowered", keyword), F.lit(False))), F.lit(False)))
+    return (rows.withColumn("_rules", rules).withColumn("_lowered", F.lower(text))
+            .withColumn(out, F.when(F.length(text) > 0, F.transform(hits, lambda rule: rule["theme"])))
+            .drop("_rules", "_lowered"))
 
 
 def assign_themes(rows: DataFrame, themes: DataFrame | None, text: str = "review",
@@ -108,22 +56,12 @@ def assign_themes(rows: DataFrame, themes: DataFrame | None, text: str = "review
     """
     if themes is None:
         return rows.withColumn(out, F.lit(NOT_FITTED))
-    rules = _rules(themes)
-    if rules is not None:
-        return spread(rows).withColumn(out, theme_expression(text, rules))
-    all_rows = [(r["theme"], list(r["keywords"] or []))
-                for r in themes.select("theme_rank", "theme", "keywords").orderBy("theme_rank").toLocalIterator()]
-    return rows.withColumn(out, _automaton_assign(all_rows)(F.col(text)))
+    return _with_matches(rows, themes, text, out).withColumn(out, F.coalesce(F.get(out, 0), F.lit(OTHER)))
 
 
 def theme_mentions(rows: DataFrame, themes: DataFrame, text: str = "review", out: str = "theme") -> DataFrame:
     """One row per (row, theme) where any keyword of the theme occurs in lower(text)."""
-    rules = _rules(themes)
-    if rules is None:
-        raise ValueError("theme table too large to inline for mention counting")
-    lowered = F.lower(F.col(text))
-    hits = F.array_compact(F.array(*[F.when(_any_contains(lowered, k), F.lit(t)) for t, k in rules if k]))
-    return spread(rows).withColumn(out, F.explode_outer(hits)).where(F.col(out).isNotNull())
+    return _with_matches(rows, themes, text, out).withColumn(out, F.explode(out))
 
 
 def rule_char_ngrams(themes: DataFrame) -> DataFrame:
@@ -214,14 +152,9 @@ def cluster_keywords(keywords: DataFrame, group: list[str] | None = None, varian
     return named.select(*g, "theme_rank", "theme", "keywords")
 
 
-def renumber_by_best(themes: DataFrame, group: list[str]) -> DataFrame:
-    w = Window.partitionBy(*group).orderBy("theme_rank") if group else Window.orderBy("theme_rank")
-    return themes.withColumn("theme_rank", F.row_number().over(w))
-
-
 def fallback_themes(keywords: DataFrame, group: list[str] | None = None, variant: str = "report",
                     n_themes: int = N_THEMES) -> DataFrame:
-    """Themes without clustering, for keyword lists too short to cluster.
+    """Themes without clustering, for groups with fewer than ``n_themes`` keywords; other groups are left out.
 
     "report": themes ``Theme i`` (i = 1 .. n // 3 + 1) of keywords i..i+2,
     overlapping; "pipeline": one theme, General Themes, of all keywords.
@@ -229,7 +162,7 @@ def fallback_themes(keywords: DataFrame, group: list[str] | None = None, variant
     """
     g = list(group or [])
     lists = (keywords.groupBy(*g).agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("_kw"))
-             .withColumn("_kw", F.col("_kw.term")))
+             .withColumn("_kw", F.col("_kw.term")).where(F.size("_kw") < n_themes))
     if variant == "pipeline":
         return lists.select(*g, F.lit(1).alias("theme_rank"), F.lit(GENERAL).alias("theme"),
                             F.col("_kw").alias("keywords"))

@@ -98,6 +98,36 @@ def constraint_violations(rows: DataFrame, banks: DataFrame) -> DataFrame:
     return checked.select("ingest_seq", F.explode(broken).alias("rule"))
 
 
+class ConstraintError(ValueError):
+    """A batch breaks the rules of the fact table."""
+
+
+def require_valid(rows: DataFrame, banks: DataFrame) -> None:
+    """Raise :class:`ConstraintError`, with the number of rows per broken rule, if any row breaks one."""
+    broken = constraint_violations(rows, banks).groupBy("rule").count().orderBy("rule").collect()
+    if broken:
+        raise ConstraintError("; ".join(f"{r['rule']}: {r['count']} rows" for r in broken))
+
+
+def append_valid(rows: DataFrame, banks: DataFrame, path: str) -> int:
+    """Append a batch of raw rows to the fact table at ``path``, all or nothing; returns the number of rows.
+
+    Nothing is written if any row breaks a rule or its id is stored already.
+    """
+    require_valid(rows, banks)
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    ids = dimension_lookup(rows, banks).select("ingest_seq", "bank_id")
+    batch = (conform_schema(rows).join(ids, "ingest_seq")
+             .select(*FACT_COLUMNS, F.localtimestamp().cast("timestamp_ntz").alias("created_at")).checkpoint(eager=True))
+    stored = spark.read.parquet(path)
+    repeated = batch.join(stored.select("review_id"), "review_id", "left_semi").count()
+    if repeated:
+        raise ConstraintError(f"review_id_stored: {repeated} rows")
+    batch.select(*(F.col(f.name).cast(f.dataType) for f in stored.schema)).write.mode("append").parquet(path)
+    return batch.count()
+
+
 def dimension_lookup(rows: DataFrame, banks: DataFrame, bank: str = "bank") -> DataFrame:
     """Bank id of each row by exact, case-sensitive name; unknown or null is unmatched."""
     dim = banks.select(F.col("bank_name").alias(bank), F.col("bank_id"))
@@ -132,12 +162,6 @@ def new_dimension_rows(banks: DataFrame, incoming: DataFrame, bank: str = "bank"
                         "bank_name", F.lit(None).cast("string").alias("app_name"))
 
 
-def dimension_upsert(banks: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The whole dimension after adding missing banks (existing rows untouched)."""
-    current = banks.select("bank_id", "bank_name", "app_name")
-    return current.unionByName(new_dimension_rows(current, incoming))
-
-
 def insert_decisions(rows: DataFrame, fact: DataFrame) -> DataFrame:
     """Per distinct non-null incoming id: the first copy's row and inserted or conflict."""
     chosen = (rows.where(F.col("review_id").isNotNull()).groupBy("review_id")
@@ -194,11 +218,14 @@ def read_banks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_missing_banks(spark: SparkSession, root: str, bank_apps: DataFrame) -> int:
+    """Append the banks whose names the dimension lacks; an id that another bank holds is an error."""
     dim = read_banks(spark, root)
     missing = (bank_apps.select("bank_id", "bank_name", "app_name", "created_at")
                .join(dim.select("bank_name"), "bank_name", "left_anti")
-               .join(dim.select("bank_id"), "bank_id", "left_anti")
                .checkpoint(eager=True))
+    clash = missing.join(dim.select("bank_id", F.col("bank_name").alias("holder")), "bank_id").first()
+    if clash:
+        raise ValueError(f"bank {clash['bank_name']!r} has id {clash['bank_id']}, which {clash['holder']!r} holds already")
     n = missing.count()
     if n:
         missing.select("bank_id", "bank_name", "app_name", "created_at").write.mode("append").parquet(_banks_path(root))
@@ -258,7 +285,9 @@ def load_reviews(spark: SparkSession, root: str, scored: DataFrame, theme_rules:
              run_id, inserted, conflicting, counts["rejected"])
 
     fact = read_fact(spark, root)
+    report = {"inserted": inserted, "conflicting": conflicting, "rejected": counts["rejected"]}
     verification = {
+        "load_counts": spark.range(1).select(*(F.lit(n).cast("long").alias(name) for name, n in report.items())),
         "review_count_by_bank": review_count_by_bank(dim, fact),
         "avg_rating_by_bank": avg_rating_by_bank(dim, fact),
         "sentiment_distribution": sentiment_distribution(fact),

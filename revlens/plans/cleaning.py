@@ -91,7 +91,7 @@ def review_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None
 
     The report (stage counts, rows per bank and rating, null profile, date range
     and low-volume banks) is written next to the table under ``report/``; banks
-    under the minimum volume are logged as warnings and never stop the job.
+    under the minimum volume give one warning that names the full list and never stop the job.
     """
     out = out_dir or new_run_dir(spark, "review_cleaning")
     raw = table(spark, base_dir, "review_rows")
@@ -107,10 +107,10 @@ def review_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str | None
     }
     for name, df in reports.items():
         df.coalesce(1).write.parquet(f"{out}/report/{name}")
-    low = spark.read.parquet(f"{out}/report/min_volume_check")
-    for row in low.orderBy("bank").limit(100).collect():
-        log.warning("bank %r has only %d cleaned reviews (minimum %d)", row["bank"], row["n"],
-                    Q.MIN_REVIEWS_PER_BANK)
+    low = spark.read.parquet(f"{out}/report/min_volume_check").count()
+    if low:
+        log.warning("%d banks have fewer than %d cleaned reviews; all are listed in %s/report/min_volume_check",
+                    low, Q.MIN_REVIEWS_PER_BANK, out)
     return clean.select(*C.CLEAN_COLUMNS)
 
 

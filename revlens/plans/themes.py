@@ -71,10 +71,9 @@ def themes_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def theme_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per bank, themes without clustering from a keyword list too short to cluster
-    (its best ``n_themes - 1`` keywords)."""
+    """Themes without clustering for the banks whose keyword list is too short to cluster."""
     kws = K.tfidf_keywords(bank_preprocessed_terms(spark, base_dir), "bank",
-                           vocab_size=30, top_k=TH.N_THEMES - 1, min_docs=1)
+                           vocab_size=30, top_k=30, min_docs=1)
     return TH.fallback_themes(kws, ["bank"], "report")
 
 

@@ -39,9 +39,7 @@ def dimension_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = N
     path = f"{out}/banks"
     table(spark, base_dir, "bank_apps").select("bank_id", "bank_name", "app_name").write.parquet(path)
     incoming = table(spark, base_dir, "review_rows")
-    for _ in range(2):
-        new = W.new_dimension_rows(spark.read.parquet(path), incoming).checkpoint(eager=True)
-        new.write.mode("append").parquet(path)
+    W.new_dimension_rows(spark.read.parquet(path), incoming).checkpoint(eager=True).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -80,8 +78,10 @@ def jdbc_exchange(spark: SparkSession, base_dir: str, url: str | None = None) ->
     if url is None:
         url = f"jdbc:derby:{local_path(new_run_dir(spark, 'jdbc'))}/db;create=true"
         driver, mode = DERBY_DRIVER, "overwrite"
-    jdbc.write_table(table(spark, base_dir, "stored_reviews"), url, "reviews", driver=driver, mode=mode)
-    back = jdbc.read_table(spark, url, "reviews", driver=driver)
+    stored = table(spark, base_dir, "stored_reviews")
+    jdbc.write_table(stored, url, "reviews", driver=driver, mode=mode)
+    lower, upper = stored.agg(F.min("bank_id"), F.max("bank_id")).first()
+    back = jdbc.read_table(spark, url, "reviews", driver=driver, partition_column="bank_id", lower=lower, upper=upper)
     return back.select(
         F.col("review_id"), F.col("bank_id").cast("long"), F.col("review_text"), F.col("rating").cast("int"),
         F.col("review_date").cast("date"), F.col("sentiment_label"),
@@ -95,20 +95,25 @@ def warehouse_load(spark: SparkSession, base_dir: str, root: str) -> W.LoadResul
                           run_id=uuid.uuid4().hex)
 
 
+def _write_reports(result: W.LoadResult, root: str) -> None:
+    for name, df in result.verification.items():
+        df.coalesce(1).write.parquet(f"{root}/verification/run={result.run_id}/{name}")
+
+
 def warehouse_load_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load scored, themed reviews into a warehouse folder; return the fact table."""
     root = out_dir or new_run_dir(spark, "warehouse")
     result = warehouse_load(spark, base_dir, root)
-    for name, df in result.verification.items():
-        df.coalesce(1).write.parquet(f"{root}/verification/run={result.run_id}/{name}")
+    _write_reports(result, root)
     return result.fact
 
 
 def warehouse_load_rerun(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load twice into the same warehouse; the second run must insert nothing."""
     root = out_dir or new_run_dir(spark, "warehouse_rerun")
-    warehouse_load(spark, base_dir, root)
+    _write_reports(warehouse_load(spark, base_dir, root), root)
     second = warehouse_load(spark, base_dir, root)
+    _write_reports(second, root)
     if second.inserted:
         raise RuntimeError(f"rerun inserted {second.inserted} rows")
     return second.fact

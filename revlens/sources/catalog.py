@@ -97,16 +97,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(base_dir, name))
-
-
-class Tables:
-    """Lazy accessors for the review tables under one folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)

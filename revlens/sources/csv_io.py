@@ -8,16 +8,13 @@ reads multi-line records, and treats only an empty unquoted field as null.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revlens.session import path_exists
 
-# The reader's null token. Spark matches cell text against it; this control
-# character cannot be produced by the writer for a null, so quoted empty fields
-# stay empty strings and only empty unquoted fields become null.
-_READ_NULL_TOKEN = "\u0000"
-
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as header-led CSV files under ``path``."""
@@ -35,7 +32,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header-led CSV files with ``schema``; a missing path is an error."""
+    """Read header-led CSV files with ``schema``; a missing path is an error.
+
+    Spark turns an empty unquoted field into the null token and matches cells against
+    it. A token made for this read alone cannot be the text of a cell.
+    """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     return (spark.read.schema(schema)
@@ -43,7 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", _READ_NULL_TOKEN)
+            .option("nullValue", uuid.uuid4().hex)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

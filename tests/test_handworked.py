@@ -158,16 +158,6 @@ def test_theme_assignment(spark):
     assert {r["identified_theme"] for r in TH.assign_themes(rows, None).collect()} == {"Not Fitted"}
 
 
-def test_theme_assignment_large_rule_table_uses_automaton(spark, monkeypatch):
-    rules = spark.createDataFrame([(1, "T1", ["app", "login"]), (2, "T2", ["slow"])],
-                                  "theme_rank int, theme string, keywords array<string>")
-    rows = spark.createDataFrame([(0, "Slow LOGIN"), (1, "so happy"), (2, "slowly"), (3, "fine"), (4, None)],
-                                 "ingest_seq long, review string")
-    monkeypatch.setattr(TH, "_rules", lambda themes: None)
-    got = {r[0]: r["identified_theme"] for r in TH.assign_themes(rows, rules).collect()}
-    assert got == {0: "T1", 1: "T1", 2: "T2", 3: "Other", 4: "Other"}
-
-
 def _keywords(spark, terms, group="g"):
     return spark.createDataFrame([(group, i + 1, t) for i, t in enumerate(terms)], "g string, rank int, term string")
 

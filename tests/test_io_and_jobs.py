@@ -108,7 +108,10 @@ def test_warehouse_rerun_after_partial_load(spark):
     partial_root = new_run_dir(spark, "test_wh_partial")
     first = WP.warehouse_load(spark, base, partial_root)
     stored_ids = [r[0] for r in spark.read.parquet(f"{partial_root}/reviews").select("review_id").collect()]
-    keep = set(stored_ids[: len(stored_ids) - first.inserted // 2])
+    seeded = {r[0] for r in spark.read.parquet(f"{base}/stored_reviews.parquet").select("review_id").collect()}
+    appended = sorted(set(stored_ids) - seeded)
+    assert len(appended) == first.inserted
+    keep = set(stored_ids) - set(appended[::2])
     # Rebuild the fact table as if the first run had stopped halfway through its append.
     trimmed = spark.read.parquet(f"{partial_root}/reviews").where(F.col("review_id").isin(*keep))
     trimmed_root = new_run_dir(spark, "test_wh_trimmed")
