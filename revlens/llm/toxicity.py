@@ -105,11 +105,16 @@ def fit(sample: DataFrame) -> Model:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[1][seen]), pa.array(totals[0][seen])], ["word", "toxic", "clean"])
 
     counts = (sample.mapInArrow(count, "word long, toxic long, clean long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas())
-    toxic, clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
+              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+              .groupBy(F.when(F.col("toxic") > 0, F.col("word")).otherwise(BUCKETS).alias("word"))
+              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas())
+    # The last cell sums up the words that no toxic text holds.
+    toxic, clean = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     toxic[counts["word"]], clean[counts["word"]] = counts["toxic"], counts["clean"]
     texts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    words = np.maximum(log_odds(toxic, clean, texts.get(1, 0), texts.get(0, 0)) - DRIFT, -STEP)
+    words = np.full(BUCKETS + 1, -STEP)
+    seen = np.flatnonzero(toxic)
+    words[seen] = np.maximum(log_odds(toxic[seen], clean[seen], texts.get(1, 0), texts.get(0, 0)) - DRIFT, -STEP)
     rate = chance_rate(words, (clean + 1e-3) / (clean + 1e-3).sum())
     model = Model(words.astype(np.float32), rate, 0.0)
     seen = sample.select("label", passages(F.col("text"), model, sample)["evidence"].alias("x")).toPandas()
