@@ -3,6 +3,9 @@
 ``<module>`` is one of the modules in ``revlens.plans`` (cleaning, text,
 keywords, sentiment, themes, warehouse, landing, streams). The result is shown,
 or written as Parquet to ``--out`` (which must not exist yet).
+
+Under ``spark-submit`` the query runs on the cluster that the submission names;
+its ``spark.checkpoint.dir`` must be shared storage. With ``--cores`` it runs locally.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark.sql import SparkSession
+
 from revlens.session import local_session
 
 
@@ -19,12 +24,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
-    parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster session exists")
+    parser.add_argument("--cores", type=int, help="run locally on so many cores")
     args = parser.parse_args(argv)
 
     module, _, name = args.query.partition(".")
     query = getattr(importlib.import_module(f"revlens.plans.{module}"), name)
-    spark = local_session(cores=args.cores)
+    spark = local_session(cores=args.cores) if args.cores else SparkSession.builder.appName("revlens").getOrCreate()
     result = query(spark, args.base_dir)
     if args.out:
         result.write.parquet(args.out)

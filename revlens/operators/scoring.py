@@ -33,6 +33,7 @@ ship_by_value(__name__)
 
 BATCH_SIZE = 32
 LogitsModel = Callable[[Sequence[str]], Sequence[Sequence[float]]]
+AnyModel = PipelineModel | Callable[[], LogitsModel]
 
 
 def label_scores(scores: DataFrame, logits: str = "logits") -> DataFrame:
@@ -137,3 +138,10 @@ def classifier_logits(model: PipelineModel, df: DataFrame, out: str = "logits")
     scored = model.transform(df)
     return scored.withColumn(out, F.transform(vector_to_array("_raw"), lambda margin: margin / 2)).drop(
         "_text", "_words", "_pairs", "_terms", "_tf", "_features", "_raw", "_prob", "_pred")
+
+
+def model_logits(model: AnyModel, df: DataFrame, text: str, out: str = "logits") -> DataFrame:
+    """Add ``out`` from a fitted Spark ML model, or from a Python model that ``model()`` builds."""
+    if isinstance(model, PipelineModel):
+        return classifier_logits(model, df, out)
+    return predict_logits(df, text, model, out=out)

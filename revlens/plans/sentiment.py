@@ -69,20 +69,24 @@ def fit_sentiment_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     return S.fit_text_classifier(train, "review", "label")
 
 
-def sentiment_score(spark: SparkSession, base_dir: str, model: PipelineModel | None = None) -> DataFrame:
-    """Negative and positive logits for every cleaned review from a text model."""
+def sentiment_score(spark: SparkSession, base_dir: str, model: S.AnyModel | None = None) -> DataFrame:
+    """Negative and positive logits for every cleaned review from a text model.
+
+    ``model`` is a fitted Spark ML model (train once with :func:`fit_sentiment_model`, save, and
+    load it again) or a function that builds a Python model. Without one, a model is trained.
+    """
     model = model or fit_sentiment_model(spark, base_dir)
     rows = cleaned(spark, base_dir).select("ingest_seq", "review_id", "review")
-    return S.classifier_logits(model, rows).select("ingest_seq", "review_id", "logits")
+    return S.model_logits(model, rows, "review").select("ingest_seq", "review_id", "logits")
 
 
 def sentiment_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          model: PipelineModel | None = None) -> DataFrame:
+                          model: S.AnyModel | None = None) -> DataFrame:
     """Score every cleaned review, write labels and scores plus label distributions,
-    and return the written scored table."""
+    and return the written scored table. ``model`` is as for :func:`sentiment_score`."""
     out = out_dir or new_run_dir(spark, "sentiment_scoring")
     model = model or fit_sentiment_model(spark, base_dir)
-    logits = S.classifier_logits(model, cleaned(spark, base_dir))
+    logits = S.model_logits(model, cleaned(spark, base_dir), "review")
     result = logits.select(*[c for c in logits.columns if c != "logits"],
                            label_of("logits").alias("sentiment_label"), score_of("logits").alias("sentiment_score"))
     result.write.parquet(f"{out}/scored")

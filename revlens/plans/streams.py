@@ -13,29 +13,25 @@ from revlens.plans.expected_sql import FIRST_FETCHED_CTE
 
 def run_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                with_themes: bool = False, source: str | None = None,
-               max_files_per_trigger: int | None = None) -> str:
-    """Run (or resume) the ingest stream; returns the output folder."""
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the ingest stream; returns the current review table."""
     out = out_dir or new_run_dir(spark, "review_stream")
     themes = table(spark, base_dir, "theme_rules") if with_themes else None
     S.ingest_first_fetched(spark, source or table_path(base_dir, "app_reviews"), APP_REVIEWS,
-                           f"{out}/reviews", f"{out}/daily", f"{out}/checkpoint", themes,
-                           max_files_per_trigger)
-    return out
+                           f"{out}/reviews", f"{out}/checkpoint", themes, max_files_per_trigger)
+    return S.current_reviews(spark, f"{out}/reviews")
 
 
 def review_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = run_ingest(spark, base_dir, out_dir)
-    return S.current_reviews(spark, f"{out}/reviews")
+    return run_ingest(spark, base_dir, out_dir)
 
 
 def rating_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = run_ingest(spark, base_dir, out_dir)
-    return S.daily_counts(spark, f"{out}/daily")
+    return S.daily_counts(run_ingest(spark, base_dir, out_dir))
 
 
 def stream_theme_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = run_ingest(spark, base_dir, out_dir, with_themes=True)
-    return S.theme_counts(spark, f"{out}/daily")
+    return S.theme_counts(run_ingest(spark, base_dir, out_dir, with_themes=True))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

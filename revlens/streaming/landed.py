@@ -4,15 +4,13 @@
 (earliest fetched_at, then earliest at, then non-null and smallest content)
 with Spark's stateful streaming aggregation: state lives in the checkpointed
 state store, so a restart resumes without loss, and records arriving late, in
-any order, still replace a worse record. Each micro-batch writes the records
-whose best version changed to ``<table>/batch_id=N``; a replayed batch appends
-the same rows again, which readers collapse (the best record per id, and one
-change row per batch and key), so nothing is ever deleted and replays are
-harmless. The current review table is the best record per id over those rows.
-
-Alongside, ``<counts>/batch_id=N`` receives signed changes of daily counts:
-+1 for a review's new best record and -1 for the record it replaced, so daily
-counts are an exact sum of changes however late a better record arrives.
+any order, still replace a worse record. Each micro-batch appends only the
+records whose best version changed to ``<table>/batch_id=N`` and reads nothing
+that was written before, so its cost follows its own size.
+
+The current review table is the best record per id over those rows. Counts are
+taken from it when they are read, hence stay exact however late a better record
+arrives, and rows repeated by a replayed batch change nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +21,6 @@ from pyspark.sql import types as T
 
 from revlens.operators.landing import first_fetched
 from revlens.operators.themes import assign_themes
-from revlens.session import path_exists
 
 STREAM_COLUMNS = ("review_id", "app_id", "content", "score", "at", "fetched_at")
 
@@ -38,32 +35,17 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _order(prefix: str = "") -> list[Column]:
-    def c(n: str) -> Column:
-        return F.col(prefix + n)
-    return [c("fetched_at"), c("at"), c("content").isNull(), c("content"), c("score").isNull(), c("score")]
-
-
-def _best_struct(prefix: str = "") -> Column:
-    payload = [c for c in STREAM_COLUMNS if c != "review_id"]
-    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(_order(prefix))],
-                    *[F.col(prefix + c).alias(c) for c in payload])
-
-
-def _day_changes(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select("app_id", F.to_date("at").alias("day"),
-                       F.lit(sign).cast("long").alias("reviews"),
-                       (F.coalesce(F.col("score").cast("long"), F.lit(0)) * sign).alias("score_sum"),
-                       F.when(F.col("score").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("rated"))
+def _best_struct() -> Column:
+    order = [F.col("fetched_at"), F.col("at"), F.col("content").isNull(), F.col("content"), F.col("score").isNull(), F.col("score")]
+    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[c for c in STREAM_COLUMNS if c != "review_id"])
 
 
 def ingest_first_fetched(spark: SparkSession, source: str, schema: T.StructType, table: str,
-                         counts: str, checkpoint: str, themes: DataFrame | None = None,
+                         checkpoint: str, themes: DataFrame | None = None,
                          max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream over everything available at ``source``, then stop.
 
-    ``themes`` optionally adds a signed (app, theme) change log under
-    ``<counts>_themes``.
+    With ``themes``, each written record also carries its ``theme``.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -73,24 +55,9 @@ def ingest_first_fetched(spark: SparkSession, source: str, schema: T.StructType,
             .select("review_id", *[F.col(f"_b.{c}").alias(c) for c in STREAM_COLUMNS if c != "review_id"]))
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, table):
-            touched = updates.select("review_id")
-            earlier = (spark.read.parquet(table).where(F.col("batch_id") < batch_id)
-                       .select(*STREAM_COLUMNS).join(touched, "review_id", "left_semi"))
-            previous = first_fetched(earlier)
-        else:
-            previous = updates.limit(0)
-        updates.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
-        changes = _day_changes(updates, 1).unionByName(_day_changes(previous, -1))
-        (changes.groupBy("app_id", "day").agg(*[F.sum(c).alias(c) for c in ("reviews", "score_sum", "rated")])
-         .write.mode("append").parquet(f"{counts}/batch_id={batch_id}"))
         if themes is not None:
-            new_t = assign_themes(updates, themes, text="content", out="theme").select(
-                "app_id", "theme", F.lit(1).cast("long").alias("reviews"))
-            old_t = assign_themes(previous, themes, text="content", out="theme").select(
-                "app_id", "theme", F.lit(-1).cast("long").alias("reviews"))
-            (new_t.unionByName(old_t).groupBy("app_id", "theme").agg(F.sum("reviews").alias("reviews"))
-             .write.mode("append").parquet(f"{counts}_themes/batch_id={batch_id}"))
+            updates = assign_themes(updates, themes, text="content", out="theme")
+        updates.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
 
     query = (best.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -102,23 +69,15 @@ def ingest_first_fetched(spark: SparkSession, source: str, schema: T.StructType,
 
 def current_reviews(spark: SparkSession, table: str) -> DataFrame:
     """The review table: best record per review id over all written batches."""
-    return first_fetched(spark.read.parquet(table).select(*STREAM_COLUMNS))
-
-
-def _once_per_batch(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """One change row per (batch, key): a replayed batch wrote identical rows."""
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    return changes.groupBy("batch_id", *keys).agg(*[F.first(c).alias(c) for c in values])
+    return first_fetched(spark.read.parquet(table).drop("batch_id"))
 
 
-def daily_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """Daily reviews, star sums and rated reviews per app from the signed change log."""
-    return (_once_per_batch(spark.read.parquet(counts), ["app_id", "day"]).groupBy("app_id", "day")
-            .agg(*[F.sum(c).alias(c) for c in ("reviews", "score_sum", "rated")])
-            .where(F.col("reviews") > 0))
+def daily_counts(reviews: DataFrame) -> DataFrame:
+    """Reviews, star sum and rated reviews per app and day."""
+    return (reviews.groupBy("app_id", F.to_date("at").alias("day"))
+            .agg(F.count("*").alias("reviews"), F.coalesce(F.sum("score"), F.lit(0)).alias("score_sum"), F.count("score").alias("rated")))
 
 
-def theme_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """Reviews per app and theme from the signed theme change log."""
-    return (_once_per_batch(spark.read.parquet(f"{counts}_themes"), ["app_id", "theme"]).groupBy("app_id", "theme")
-            .agg(F.sum("reviews").alias("reviews")).where(F.col("reviews") > 0))
+def theme_counts(reviews: DataFrame) -> DataFrame:
+    """Reviews per app and theme."""
+    return reviews.groupBy("app_id", "theme").agg(F.count("*").alias("reviews"))

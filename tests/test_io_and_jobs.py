@@ -70,8 +70,8 @@ def test_stream_ingest_restart_matches_batch(spark):
     parts[0].coalesce(1).write.parquet(f"{src}/part=0")
     # The record with the earliest fetch of r1 arrives in a later file.
     parts[1].where(F.col("content") != "late but earliest fetch").coalesce(1).write.parquet(f"{src}/part=1")
-    kwargs = dict(schema=APP_REVIEWS, table=f"{out}/reviews", counts=f"{out}/daily",
-                  checkpoint=f"{out}/ckpt", max_files_per_trigger=1)
+    rules = spark.createDataFrame([(1, "Speed", ["slow"])], "theme_rank int, theme string, keywords array<string>")
+    kwargs = dict(schema=APP_REVIEWS, table=f"{out}/reviews", checkpoint=f"{out}/ckpt", themes=rules, max_files_per_trigger=1)
     ST.ingest_first_fetched(spark, f"{src}/*/*.parquet", **kwargs)
     parts[1].where(F.col("content") == "late but earliest fetch").coalesce(1).write.parquet(f"{src}/part=2")
     parts[2].coalesce(1).write.parquet(f"{src}/part=3")
@@ -79,7 +79,11 @@ def test_stream_ingest_restart_matches_batch(spark):
     ST.ingest_first_fetched(spark, f"{src}/*/*.parquet", **kwargs)
 
     want = sorted(L.first_fetched(records.select(*ST.STREAM_COLUMNS)).collect())
-    got = sorted(ST.current_reviews(spark, f"{out}/reviews").collect())
+    # A batch that is replayed after a crash appends its rows once more.
+    again = spark.read.parquet(f"{out}/reviews/batch_id=1")
+    again.write.mode("append").parquet(f"{out}/reviews/batch_id=1")
+    current = ST.current_reviews(spark, f"{out}/reviews")
+    got = sorted(current.select(*ST.STREAM_COLUMNS).collect())
     assert got == want
     assert {r["review_id"]: r["content"] for r in got}["r1"] == "late but earliest fetch"
     pdf = pd.DataFrame([r.asDict() for r in want])
@@ -87,8 +91,10 @@ def test_stream_ingest_restart_matches_batch(spark):
     brute = {(a, d): (len(g), int(g["score"].fillna(0).sum()), int(g["score"].notna().sum()))
              for (a, d), g in pdf.groupby(["app_id", "day"])}
     daily = {(r["app_id"], r["day"]): (r["reviews"], r["score_sum"], r["rated"])
-             for r in ST.daily_counts(spark, f"{out}/daily").collect()}
+             for r in ST.daily_counts(current).collect()}
     assert daily == brute
+    assert sorted(tuple(r) for r in ST.theme_counts(current).collect()) == [
+        ("app.a", "Other", 1), ("app.a", "Speed", 1), ("app.b", "Other", 1), ("app.c", "Other", 1)]
 
 
 def test_dense_index_numbers_without_gaps(spark):
