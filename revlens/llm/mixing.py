@@ -79,8 +79,8 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5, m
         levels: int = 6, blocks: int = 4096, seed: int = 17) -> DataFrame:
     """Choose documents so that each source's words come near its target.
 
-    Returns the columns of ``docs`` (``source``, ``text`` and ``doc_id`` among them) with a
-    struct ``mix``: ``size`` (words), ``source_size``, ``target``, and ``shards``, which holds one
+    Returns two structs for each document: ``row``, all its columns (``source``, ``text`` and
+    ``doc_id`` among them, others by any name), and ``mix``: ``size`` (words), ``source_size``, ``target``, and ``shards``, which holds one
     output shard for each time the document is taken (empty: left out; a source may be
     gone through more than once). A document is taken when its middle word lies before the
     target, so a source misses its target by half a document at most.
@@ -110,12 +110,11 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5, m
     passes = F.transform(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1)), lambda i: F.col("middle") + i * F.col("source_size"))
     taken = F.transform(F.filter(passes, lambda at: at < F.col("target")), shard_of)
     return (rows.join(offsets, ["source_key", "slot"]).withColumn("middle", middle)
-            .select("row.*", F.struct("size", "source_size", "target", taken.alias("shards")).alias("mix")))
+            .select("row", F.struct("size", "source_size", "target", taken.alias("shards")).alias("mix")))
 
 
 def arrange(mixed: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame:
     """The mix itself: one row for each time a document is taken, shard by shard, shuffled within."""
-    columns = [c for c in mixed.columns if c != "mix"]
-    return (mixed.select(*columns, F.posexplode("mix.shards").alias("copy", "shard"))
+    return (mixed.select("row", F.posexplode("mix.shards").alias("copy", "shard"))
             .repartitionByRange(shards, "shard")
-            .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id", F.lit("order"))).select(*columns))
+            .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "row.doc_id", F.lit("order"))).select("row.*"))

@@ -45,7 +45,7 @@ def repeated_lines_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document go into a mix of sources weighted 5, 2, 1 in turn."""
     mixed = mixing.mix(read(spark, base_dir, "documents"))
-    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.size("mix.shards")).alias("taken"))
+    return mixed.select("row.doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.size("mix.shards")).alias("taken"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def test_mix_meets_targets(spark):
     rows = [(i, " ".join(words(rng, rng.randint(0, 60))), None if i % 11 == 0 else "hot" if i % 3 == 0 else f"s{i % 4}", i) for i in range(900)]
     rows += rows[:5] + [(None, None, "s1", 0)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
-    mixed = [r.asDict(True) for r in mixing.mix(df).collect()]
+    mixed = [r.row.asDict() | {"mix": r.mix.asDict()} for r in mixing.mix(df).collect()]
     assert len(mixed) == len(rows)
     sizes: dict = {}
     for r in mixed:
@@ -107,7 +107,7 @@ def test_mix_meets_targets(spark):
     for source, (size, taken, target, source_size) in sizes.items():
         assert size == source_size and abs(target - want[source]) < 1e-6 * target and abs(taken - target) <= 60
     again = {(r["doc_id"], r["text"]): r["mix"]["shards"] for r in mixed}
-    assert again == {(r.doc_id, r.text): r["mix"].shards for r in mixing.mix(df.repartition(7)).collect()}
+    assert again == {(r.row.doc_id, r.row.text): r["mix"].shards for r in mixing.mix(df.repartition(7)).collect()}
     arranged = mixing.arrange(mixing.mix(df))
     assert arranged.columns == df.columns and arranged.count() == sum(len(r["mix"]["shards"]) for r in mixed)
     assert mixing.mix(df.where("false")).collect() == []
