@@ -82,7 +82,8 @@ def chain(shingle: np.ndarray, node: np.ndarray, size: np.ndarray, reach: np.nda
     order = np.lexsort((size, shingle))
     shingle, node, size, reach = (x[order] for x in (shingle, node, size, reach))
     new_list = np.append(True, shingle[1:] != shingle[:-1])
-    base = np.cumsum(new_list) * np.int64(1 << 40)
+    # Lists are set apart by the largest reach present, so that even 2^31 of them fit 64 bits.
+    base = np.cumsum(new_list, dtype=np.int64) * (reach.max(initial=0) + 1)
     most = np.maximum.accumulate(base + reach) - base
     apart = new_list.copy()
     apart[1:] |= 100 * most[:-1] < percent * size[1:]

@@ -68,6 +68,14 @@ def test_similar_documents_match_brute_force(spark, monkeypatch):
     assert jaccard.similar_documents(spark.createDataFrame([], DOC)).collect() == []
 
 
+def test_index_lists_are_joined_however_many_a_task_has():
+    n = (1 << 23) + 5
+    shingle = np.concatenate([np.arange(n), [0, n - 2, n - 1]])
+    node, size = np.arange(len(shingle)), np.full(len(shingle), 10)
+    a, b, (left, *_) = jaccard.chain(shingle, node, size, size, 75)
+    assert list(zip(a.tolist(), b.tolist())) == [(0, n), (n - 2, n + 1), (n - 1, n + 2)] and len(left) == n
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 90)
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 20)
