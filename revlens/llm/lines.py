@@ -1,6 +1,6 @@
 """Removal of passages that repeat earlier text, found by overlapping windows of three lines.
 
-Every three consecutive lines of a text form a window. A window that occurs more
+Every three consecutive lines of a text form a window; a shorter text is one window. A window that occurs more
 than once anywhere stays where it first occurs; elsewhere all the lines it covers
 go. Windows overlap, so a longer repeated passage goes as a whole.
 """
@@ -28,9 +28,10 @@ def windows(docs: DataFrame) -> DataFrame:
     White space around a line does not count, and blank lines are passed over.
     """
     filled = F.filter(F.transform(_lines(F.col("text")), lambda line: F.trim(F.translate(line, "\t\r", "  "))), lambda line: line != "")
-    hashes = F.transform(F.sequence(F.lit(1), F.size("filled") - WINDOW + 1),
-                         lambda i: F.xxhash64(*(F.element_at("filled", (i + j).cast("int")) for j in range(WINDOW))))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), filled.alias("filled")).where(F.size("filled") >= WINDOW)
+    # Lines that a short text lacks are null, which a hash passes over.
+    hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size("filled") - WINDOW, F.lit(0))),
+                         lambda i: F.xxhash64(*(F.get("filled", i + j) for j in range(WINDOW))))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), filled.alias("filled")).where(F.size("filled") > 0)
             .select("doc_id", "text_hash", F.posexplode(hashes).alias("at", "hash")))
 
 
@@ -39,7 +40,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Occurrences are ordered by doc_id (null first), text and place, so the result does
     not depend on partitioning. A row repeated with the same id and text counts as one document and
-    keeps the same text. Null texts and texts of fewer than three filled lines stay as they are.
+    keeps the same text. A text of fewer than three filled lines goes if an earlier text has just the same
+    ones. Null texts and texts without filled lines stay as they are.
     A text may become empty; no row goes. ``n_chars``, if present, follows the new text.
     """
     found = windows(docs)

@@ -110,15 +110,20 @@ def test_repeated_passages_stay_once(spark):
     assert got == {1: f"a\n{shared}\nb", 2: "c", 3: "x\n\ny", 4: "one\ntwo", 5: None, 6: "", 7: "p\nq\nr\ns", 8: ""}
 
 
+def test_short_texts_stay_once(spark):
+    got = dropped(spark, [(1, "one"), (2, " one\n"), (3, "one\ntwo"), (4, "one\n\ntwo"), (5, "two"), (6, "one\ntwo\nthree"), (7, " \n"), (8, " \n")])
+    assert got == {1: "one", 2: "", 3: "one\ntwo", 4: "", 5: "two", 6: "one\ntwo\nthree", 7: " \n", 8: " \n"}
+
+
 def test_line_removal_matches_brute_force(spark):
     rng = random.Random(5)
     docs = [(i, "\n".join(rng.choice("abcd") for _ in range(rng.randint(0, 12)))) for i in range(60)]
     seen, want = set(), {}
     for i, text in docs:
         parts, gone = text.split("\n"), set()
-        for at in range(len(parts) - 2):
+        for at in range(max(1, len(parts) - 2) if text else 0):
             window = tuple(parts[at:at + 3])
-            gone |= {at, at + 1, at + 2} if window in seen else set()
+            gone |= set(range(at, at + len(window))) if window in seen else set()
             seen.add(window)
         want[i] = "\n".join(p for n, p in enumerate(parts) if n not in gone)
     assert dropped(spark, docs) == want
