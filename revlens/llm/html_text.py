@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements that never hold article text.
-DROPPED = frozenset("script style noscript template head nav footer aside form button select textarea input dialog menu "
+DROPPED = frozenset("script style title noscript template head nav footer aside form button select textarea input dialog menu "
                     "iframe object svg canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
@@ -24,6 +24,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 PARAGRAPH_ENDERS = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
                              "h5 h6 header hr main menu nav ol p pre section table ul".split())
 CLOSED_BY_SAME = {"li": ("ul", "ol"), "td": ("tr",), "th": ("tr",), "tr": ("table",), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}
+# What a head may hold; any other element or text begins the body, as </head> may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|"
@@ -52,6 +54,8 @@ class TreeBuilder(HTMLParser):
         self.root = self.at = Node("html", None)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.at.tag == "head" and tag not in IN_HEAD:
+            self._close("head", ("template",))
         if tag in ("html", "body"):
             return
         if tag in PARAGRAPH_ENDERS:
@@ -74,6 +78,8 @@ class TreeBuilder(HTMLParser):
         self._close(tag, ())
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._close("head", ())
         self.at.children.append(data)
 
     def _inside(self, tags: tuple) -> bool:

@@ -153,6 +153,14 @@ def test_article_text_without_page_furniture(spark):
                    "Second one, also with text, in it.\nitem\nitem two", "", "", "plain <text>", "deep", "deep", ""]
 
 
+def test_body_begins_where_an_open_head_ends():
+    body = "<h1>Title</h1><p>Some text, in a page."
+    for head in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<html><head><noscript><img src=x></noscript><link href=x></head><body>",
+                 "<head><template><p>part</p></template><script>x</script><body>"):
+        assert html_text.main_text(head + body) == "Title\nSome text, in a page."
+    assert html_text.main_text("<head><title>T</title>Bare text") == "Bare text"
+
+
 def test_word_hashes_do_not_depend_on_blocks():
     from revlens.llm.hashing import BLOCK_BYTES, shingle_sets
 
