@@ -26,11 +26,15 @@ PARAGRAPH_ENDERS = frozenset("address article aside blockquote details div dl fi
 CLOSED_BY_SAME = {"li": ("ul", "ol"), "td": ("tr",), "th": ("tr",), "tr": ("table",), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}
 # What a head may hold; any other element or text begins the body, as </head> may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
-# Words in class, id or role that mark page furniture.
+# Words in class, id or role that mark page furniture, unless they tell of a layout, as in "has-sidebar".
+NAME_START = r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|"
+    NAME_START + r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?(?!-open|-closed)|complementary|contentinfo|cookies?|consent|disqus|footer|gdpr|"
     r"(?:page|site|top)[_-]header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|(?<![_-])widget)(?:$|[\s_-])", re.I)
+# Furniture that may hold more prose than the article.
+TALK = re.compile(NAME_START + r"(?:comments?(?!-open|-closed)|consent|cookies?|disqus|gdpr|related|replies)(?:$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BODY = frozenset(("html", "body", "article", "main"))
 WHITE_SPACE = re.compile(r"\s+")
 
@@ -38,12 +42,13 @@ WHITE_SPACE = re.compile(r"\s+")
 class Node:
     """An element; its children are nodes and strings."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked", "marks")
 
     def __init__(self, tag: str, parent: "Node | None", dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list = []
         self.points, self.chars, self.linked = 0.0, 0, 0
+        self.marks = ""
 
 
 class TreeBuilder(HTMLParser):
@@ -52,6 +57,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.marked: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.at.tag == "head" and tag not in IN_HEAD:
@@ -64,9 +70,11 @@ class TreeBuilder(HTMLParser):
             self._close(tag, CLOSED_BY_SAME[tag])
         names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
         in_article = tag == "header" and self._inside(("article", "main"))
-        dropped = (tag in DROPPED or tag == "header" and not in_article or any(k == "hidden" for k, _ in attrs)
-                   or tag not in BODY and bool(names) and FURNITURE.search(names) is not None)
+        dropped = tag in DROPPED or tag == "header" and not in_article or any(k == "hidden" for k, _ in attrs)
         node = Node(tag, self.at, dropped)
+        if names and not dropped and FURNITURE.search(names):
+            node.marks = names
+            self.marked.append(node)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -151,6 +159,48 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
+def _prose(root: Node) -> tuple[dict[Node, int], dict[Node, int], dict[Node, int]]:
+    """Characters outside links and headings: those below each kept element, those of the largest article or main
+    in it, and those beside it that lie in no other marked element."""
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack.extend(c for c in node.children if isinstance(c, Node) and not c.dropped and c.tag not in HEADINGS and c.tag != "a")
+    prose, article, free = {}, {}, {}
+    for node in reversed(order):
+        below = [c for c in node.children if c in prose]
+        text = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        prose[node] = text + sum(prose[c] for c in below)
+        free[node] = text + sum(free[c] for c in below if not c.marks)
+        own = prose[node] if node.tag in ("article", "main") and not node.marks else 0
+        article[node] = max([own, *(article[c] for c in below)])
+    beside = {root: 0}
+    for node in order[1:]:
+        beside[node] = beside[node.parent] + free[node.parent] - (0 if node.marks else free[node])
+    return prose, article, beside
+
+
+def _drop_furniture(root: Node, marked: list[Node]) -> None:
+    """Drop the elements that their names mark as furniture, but none that the article lies in.
+
+    Comments and the like go first, unless the page has no other prose. Of the rest, an element stays if it holds
+    half of the prose left, or an article with a quarter of it.
+    """
+    marked = [n for n in marked if n.tag not in BODY]
+    for talk in (True, False):
+        group = [n for n in marked if not n.dropped and (TALK.search(n.marks) is not None or not talk)]
+        if not group:
+            continue
+        prose, article, beside = _prose(root)
+        for node in group:
+            most = 2 * prose.get(node, 0) > prose[root]
+            if TALK.search(node.marks):
+                node.dropped = not most or beside[node] >= 80
+            else:
+                node.dropped = not most and 4 * article.get(node, 0) <= prose[root]
+
+
 def _score(node: Node) -> float:
     return node.points * (1 - node.linked / max(node.chars, 1))
 
@@ -160,6 +210,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    _drop_furniture(builder.root, builder.marked)
     nodes = _measure(builder.root)
     articles = [n for n in nodes if n.tag == "article" or n.tag == "main"]
     best = max(articles or nodes, key=_score)

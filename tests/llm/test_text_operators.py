@@ -161,6 +161,19 @@ def test_body_begins_where_an_open_head_ends():
     assert html_text.main_text("<head><title>T</title>Bare text") == "Bare text"
 
 
+def test_names_of_furniture_do_not_drop_the_article():
+    text = "This is a sentence of the article, and it goes on for a while. " * 3
+    article = f"<h1>Title</h1><p>{text}</p><p>{text}</p>"
+    want = "\n".join(["Title", text.strip(), text.strip()])
+    talk = f"<div class=comments>{f'<p>{text}{text}</p>' * 9}</div>"
+    ad = "<div class='sidebar'><p>Buy this, now.</p></div>"
+    for name in ("content has-sidebar", "site no-sidebar", "elementor-widget elementor-widget-text-editor", "sidebar-left", "page widget", "comments-open"):
+        assert html_text.main_text(f"<body><div class='{name}'>{article}{ad}</div>") == want, name
+        assert html_text.main_text(f"<body><div class='{name}'><article>{article}</article>{ad}</div>") == want, name
+        assert html_text.main_text(f"<body><div class='{name}'>{article}{talk}</div>{ad}") == want, name
+    assert html_text.main_text(f"<body><div>{article}</div>{talk}{ad}") == want
+
+
 def test_word_hashes_do_not_depend_on_blocks():
     from revlens.llm.hashing import BLOCK_BYTES, shingle_sets
 
