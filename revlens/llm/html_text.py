@@ -2,8 +2,9 @@
 
 Paragraphs hand points for their length and commas to their ancestors, halved with
 each level; a container's points are discounted by the share of its text that
-lies in links. The container with the most points holds the article. Its siblings
-are kept if they score well themselves or are plain paragraphs of prose.
+lies in links. The container with the most points holds the article. An article or main
+element takes along siblings that score well themselves or are plain paragraphs of prose. On pages
+without one, all text around the container stays except what consists of links.
 """
 
 from __future__ import annotations
@@ -205,6 +206,18 @@ def _score(node: Node) -> float:
     return node.points * (1 - node.linked / max(node.chars, 1))
 
 
+def _drop_links_around(node: Node) -> None:
+    """Take out what lies beside an element or its ancestors and has a quarter of its text or more in links; headings stay."""
+    while node.parent is not None:
+        around = [c for c in node.parent.children if c is not node]
+        inline = [c for c in around if isinstance(c, Node) and not c.dropped and c.tag in INLINE]
+        chars = sum(len(c.strip()) for c in around if isinstance(c, str)) + sum(c.chars for c in inline)
+        prose = 4 * sum(c.linked for c in inline) < chars
+        node.parent.children = [c for c in node.parent.children if c is node or (
+            prose if isinstance(c, str) or c.tag in INLINE else c.tag in HEADINGS or 4 * c.linked < c.chars or c.tag in VOID)]
+        node = node.parent
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: one line per text block, in page order; empty if there is none."""
     builder = TreeBuilder()
@@ -214,6 +227,9 @@ def main_text(html: str | None) -> str:
     nodes = _measure(builder.root)
     articles = [n for n in nodes if n.tag == "article" or n.tag == "main"]
     best = max(articles or nodes, key=_score)
+    if not articles:
+        _drop_links_around(best)
+        return "\n".join(_blocks(builder.root))
     if best.parent is None:
         return "\n".join(_blocks(best))
     bar = max(10.0, 0.2 * _score(best))

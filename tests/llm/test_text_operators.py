@@ -174,6 +174,16 @@ def test_names_of_furniture_do_not_drop_the_article():
     assert html_text.main_text(f"<body><div>{article}</div>{talk}{ad}") == want
 
 
+def test_pages_of_sections_keep_all_but_links():
+    long, short = "A long paragraph, of many words, that goes on. " * 8, "A paragraph of a shorter section. " * 4
+    links = "<ul>" + "<li><a href=x>Some other page</a>" * 9 + "</ul>"
+    sections = [f"<h2>One</h2>{f'<p>{long}</p>' * 5}", f"<h2>Two</h2>{f'<p>{short}</p>' * 2}", "<p>Short end."]
+    want = "\n".join(["Title", "One", *[long.strip()] * 5, "Two", *[short.strip()] * 2, "Short end."])
+    for before, after in (("<section>", "</section>"), ("<div><div>", "</div></div>")):
+        page = "".join(before + section + after for section in sections)
+        assert html_text.main_text(f"<body><a href=x>Home</a> | <a href=x>About</a><h1>Title</h1>{page}<div>{links}</div>") == want
+
+
 def test_word_hashes_do_not_depend_on_blocks():
     from revlens.llm.hashing import BLOCK_BYTES, shingle_sets
 
