@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revlens.llm.hashing import PUNCTUATION, block_words, text_blocks
+from revlens.llm.license_texts import TEXTS
 
 # Short forms in which licences are usually stated.
 NOTICES = {
@@ -29,7 +30,6 @@ NOTICES = {
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-SEEDS = 4
 
 
 def align(text: list, notice: list) -> list[tuple[int, int]]:
@@ -80,7 +80,7 @@ def _word_lists(column: pa.Array) -> list[np.ndarray]:
 
 def find(words: np.ndarray, notices: list[list[int]], seeds: dict[int, list[tuple[int, int]]], known: np.ndarray,
          coverage: float) -> list[tuple[int, int, int, float]]:
-    """The notices in a text: (notice, first word, end word, coverage), none overlapping a better one."""
+    """The notices in a text: (notice, first word, end word, coverage), none overlapping one with more words."""
     at = np.minimum(np.searchsorted(known, words), len(known) - 1)
     starts = {(n, int(i) - place) for i in np.flatnonzero(known[at] == words) for n, place in seeds[int(words[i])]}
     found = []
@@ -92,7 +92,7 @@ def find(words: np.ndarray, notices: list[list[int]], seeds: dict[int, list[tupl
         if len(pairs) >= coverage * len(notice):
             found.append((n, first + pairs[0][0], first + pairs[-1][0] + 1, len(pairs) / len(notice)))
     kept: list = []
-    for match in sorted(found, key=lambda m: (-m[3], -len(notices[m[0]]), m[2] - m[1], m)):
+    for match in sorted(found, key=lambda m: (-round(m[3] * len(notices[m[0]])), -m[3], m[2] - m[1], m)):
         if all(match[2] <= m[1] or match[1] >= m[2] for m in kept):
             kept.append(match)
     return sorted(kept, key=lambda m: m[1])
@@ -102,16 +102,17 @@ def scan(text: Column, notices: dict[str, str] | None = None, coverage: float =
     """The licence notices of each text: an array of ``license``, ``first_word``, ``end_word``, ``coverage``.
 
     Words are runs of letters and digits, compared without regard to case. Null and empty texts hold none.
+    Without ``notices``, the short forms, file headers and texts of common licences are searched for.
     """
-    notices = notices or NOTICES
-    names = list(notices)
-    words = [w.tolist() for w in _word_lists(pa.array(list(notices.values())))]
-    texts = ["".join(c if c.isalnum() or ord(c) > 127 else " " for c in t).split() for t in notices.values()]
+    names, templates = zip(*(notices.items() if notices else [*NOTICES.items(), *TEXTS]))
+    words = [w.tolist() for w in _word_lists(pa.array(templates))]
+    texts = ["".join(c if c.isalnum() or ord(c) > 127 else " " for c in t).split() for t in templates]
     spread = Counter(word for notice in words for word in set(notice))
     seeds: dict[int, list[tuple[int, int]]] = {}
     for n, notice in enumerate(words):
         rare = sorted(range(len(notice)), key=lambda i: (spread[notice[i]], -len(texts[n][i]), i))
-        for i in rare[:SEEDS]:
+        # One seed more than a notice may lack words, so that one is always there.
+        for i in rare[:sum(n_words >= coverage * len(notice) for n_words in range(len(notice) + 1))]:
             seeds.setdefault(notice[i], []).append((n, i))
     known = np.array(sorted(seeds), dtype=np.uint64)
     fields = ("license", "first_word", "end_word", "coverage")

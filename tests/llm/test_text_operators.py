@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import html_text, licenses, lines, quality, toxicity
 from revlens.llm.corpus import held_out, training_sample
+from revlens.llm.license_texts import TEXTS
 
 DOC = "doc_id long, text string"
 ODD = [(None, "no id"), (1, None), (2, ""), (3, " \t\n "), (3, " \t\n "), (4, "x" * 300_000), (5, "é ñ 😀\x00 a")]
@@ -90,6 +91,22 @@ def test_licence_notices_survive_edits_and_repeats(spark):
                      "other": [("CC-BY-NC-4.0", 0)], "none": [], "empty": [], "null": [], "long": [("MIT", 50_000)]}
 
 
+def test_usual_licence_texts_and_headers_are_found(spark):
+    texts = [("MIT", "Copyright (c) someone. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                     "documentation files (the Software), to deal in the Software"),
+             ("GPL-3.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                         "published by the Free Software Foundation; either version 3 of the License, or any later version."),
+             ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), *TEXTS]
+    rows = spark.createDataFrame([(i, f"before it {t} after it") for i, (_, t) in enumerate(texts)], DOC).select("doc_id", licenses.scan(F.col("text")).alias("found"))
+    assert {r.doc_id: [f.license for f in r.found] for r in rows.collect()} == {i: [name] for i, (name, _) in enumerate(texts)}
+
+
+def test_notice_without_its_rarest_words_is_found(spark):
+    notice = [f"{'long' * (i < 4)}word{i}" for i in range(20)]
+    row = spark.createDataFrame([(" ".join(notice[4:]),)], "text string").select(licenses.scan(F.col("text"), {"own": " ".join(notice)}).alias("found")).first()
+    assert [(f.license, f.coverage) for f in row.found] == [("own", 0.8)]
+
+
 def test_patience_chain_is_longest():
     rng = random.Random(4)
     for _ in range(100):
