@@ -2,9 +2,9 @@
 
 Paragraphs hand points for their length and commas to their ancestors, halved with
 each level; a container's points are discounted by the share of its text that
-lies in links. The container with the most points holds the article. An article or main
-element takes along siblings that score well themselves or are plain paragraphs of prose. On pages
-without one, all text around the container stays except what consists of links.
+lies in links. The container with the most points holds the article. What stands beside an article or main
+element stays unless it consists of links, be it a title, a lead or a second article. On pages without such an
+element, this holds for all text around the container.
 """
 
 from __future__ import annotations
@@ -160,9 +160,9 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
-def _prose(root: Node) -> tuple[dict[Node, int], dict[Node, int], dict[Node, int]]:
+def _prose(root: Node) -> tuple[dict[Node, int], dict[Node, int], dict[Node, int], list[Node]]:
     """Characters outside links and headings: those below each kept element, those of the largest article or main
-    in it, and those beside it that lie in no other marked element."""
+    in it, and those beside it that lie in no other marked element. Then the articles and mains that hold such text of their own."""
     order, stack = [], [root]
     while stack:
         node = stack.pop()
@@ -179,36 +179,43 @@ def _prose(root: Node) -> tuple[dict[Node, int], dict[Node, int], dict[Node, int
     beside = {root: 0}
     for node in order[1:]:
         beside[node] = beside[node.parent] + free[node.parent] - (0 if node.marks else free[node])
-    return prose, article, beside
+    return prose, article, beside, [n for n in order if n.tag in ("article", "main") and not n.marks and free[n]]
+
+
+def _within(node: Node | None, outer: Node) -> bool:
+    while node is not None and node is not outer:
+        node = node.parent
+    return node is outer
 
 
 def _drop_furniture(root: Node, marked: list[Node]) -> None:
     """Drop the elements that their names mark as furniture, but none that the article lies in.
 
-    Comments and the like go first, unless the page has no other prose. Of the rest, an element stays if it holds
-    half of the prose left, or an article with a quarter of it.
+    Comments and the like go first, unless the page has hardly any other prose and no article. Of the rest, an element stays if it holds
+    half of the prose left and all articles, or an article with a quarter of the prose.
     """
     marked = [n for n in marked if n.tag not in BODY]
     for talk in (True, False):
         group = [n for n in marked if not n.dropped and (TALK.search(n.marks) is not None or not talk)]
         if not group:
             continue
-        prose, article, beside = _prose(root)
+        prose, article, beside, articles = _prose(root)
         for node in group:
-            most = 2 * prose.get(node, 0) > prose[root]
+            # Little prose is left without the element, and no article.
+            needed = 2 * prose.get(node, 0) > prose[root] and all(_within(a, node) for a in articles)
             if TALK.search(node.marks):
-                node.dropped = not most or beside[node] >= 80
+                node.dropped = not needed or beside[node] >= 80
             else:
-                node.dropped = not most and 4 * article.get(node, 0) <= prose[root]
+                node.dropped = not needed and 4 * article.get(node, 0) <= prose[root]
 
 
 def _score(node: Node) -> float:
     return node.points * (1 - node.linked / max(node.chars, 1))
 
 
-def _drop_links_around(node: Node) -> None:
-    """Take out what lies beside an element or its ancestors and has a quarter of its text or more in links; headings stay."""
-    while node.parent is not None:
+def _drop_links_around(node: Node, top: Node) -> None:
+    """Take out what lies beside an element or its ancestors below ``top`` and has a quarter of its text or more in links; headings stay."""
+    while node is not top:
         around = [c for c in node.parent.children if c is not node]
         inline = [c for c in around if isinstance(c, Node) and not c.dropped and c.tag in INLINE]
         chars = sum(len(c.strip()) for c in around if isinstance(c, str)) + sum(c.chars for c in inline)
@@ -227,24 +234,16 @@ def main_text(html: str | None) -> str:
     nodes = _measure(builder.root)
     articles = [n for n in nodes if n.tag == "article" or n.tag == "main"]
     best = max(articles or nodes, key=_score)
-    if not articles:
-        _drop_links_around(best)
-        return "\n".join(_blocks(builder.root))
-    if best.parent is None:
-        return "\n".join(_blocks(best))
-    bar = max(10.0, 0.2 * _score(best))
-    kept = []
-    for sibling in best.parent.children:
-        if not isinstance(sibling, Node) or sibling.dropped:
-            continue
-        density = sibling.linked / max(sibling.chars, 1)
-        if sibling is best or _score(sibling) >= bar or sibling.tag == "p" and (sibling.chars > 80 and density < 0.25):
-            kept += _blocks(sibling)
-    return "\n".join(kept)
+    top = best.parent if articles and best.parent is not None else builder.root
+    _drop_links_around(best, top)
+    return "\n".join(_blocks(top))
 
 
 def extract(html: Column) -> Column:
-    """The main text of each page of a column; null, empty and text-free pages give an empty string."""
+    """The main text of each page of a column; null, empty and text-free pages give an empty string.
+
+    A page is read whole, however long, and its tree is walked without recursion, however deep. Memory grows with the longest page.
+    """
     @F.arrow_udf("string")
     def main_texts(column: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py()) for page in column], pa.string())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.corpus import WORD_PATTERN
 
-SLOTS = 1024
+SLOT_BITS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -86,19 +86,19 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5, m
     target, so a source misses its target by half a document at most.
 
     Rows equal in id and text are interchangeable. Null sources form a source of their own;
-    texts without words have size 0 and follow their neighbours in the order. Only running
-    totals over ``SLOTS`` hashed slots of each source are ever summed in one place, so a
+    texts without words have size 0 and follow their neighbours in the order; a source that has no others gives nothing. Only running
+    totals over 2**``SLOT_BITS`` hashed slots of each source are ever summed in one place, so a
     source with most of the rows is spread like any other.
     """
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"), order.alias("place"),
                        _key(F.col("source")).alias("source_key"))
-    rows = rows.withColumn("slot", F.shiftrightunsigned("place", 54).cast("int"))
+    rows = rows.withColumn("slot", F.shiftrightunsigned("place", 64 - SLOT_BITS).cast("int"))
     slots = rows.groupBy("source_key", "slot").agg(F.first("row.source").alias("source"), F.sum("size").alias("slot_size"))
     sizes = slots.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("slot_size").alias("source_size"))
     targets = source_targets(sizes.select("source", "source_size"), weights, share, most)
     total = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    quota = F.greatest(F.lit(1), F.round(F.col("target") / F.sum("target").over(total) * blocks)).cast("int")
+    quota = F.greatest(F.lit(1), F.round(F.try_divide("target", F.sum("target").over(total)) * blocks)).cast("int")
     targets = targets.withColumn("blocks", F.coalesce(quota, F.lit(1))).withColumn("source_key", _key(F.col("source")))
     dealt = deal_blocks(targets, levels, seed)
     earlier = Window.partitionBy("source_key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,8 +113,11 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5, m
             .select("row", F.struct("size", "source_size", "target", taken.alias("shards")).alias("mix")))
 
 
-def arrange(mixed: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame:
-    """The mix itself: one row for each time a document is taken, shard by shard, shuffled within."""
-    return (mixed.select("row", F.posexplode("mix.shards").alias("copy", "shard"))
-            .repartitionByRange(shards, "shard")
-            .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "row.doc_id", F.lit("order"))).select("row.*"))
+def arrange(mixed: DataFrame, seed: int = 17) -> DataFrame:
+    """The mix itself: one row for each time a document is taken, shard by shard, shuffled within.
+
+    A shard spans as many tasks as its size needs, up to the session's number of shuffle partitions for all shards.
+    """
+    taken = mixed.select("row", F.posexplode("mix.shards").alias("copy", "shard"))
+    order = ["shard", F.xxhash64(F.lit(seed), "copy", "row.doc_id", F.lit("order"))]
+    return taken.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, html_text, jaccard, licenses, lines, mixing, neighbours, quality, toxicity
+from revlens.llm import audit, bpe, html_text, jaccard, licenses, lines, mixing, neighbours, quality, rules, toxicity
 from revlens.llm.corpus import held_out, read, training_sample
 
 QUALITY_SAMPLE = 8_000
@@ -70,3 +70,20 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count of every document and the smallest id among the documents it is similar to."""
     return jaccard.similar_documents(read(spark, base_dir, "documents"), percent=75)
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures of every document and whether to keep it: not if a base rule fails, else if its quality is 0.5 or more."""
+    judged = rules.judge(read(spark, base_dir, "documents"), ["doc_id"])
+    m = F.col("measures")
+    failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
+    return judged.select("doc_id", *(m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+                         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source in every order of applying them."""
+    checked = audit.check_documents(read(spark, base_dir, "documents"), ["doc_id", "source"])
+    labels = read(spark, base_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    parts = checked.join(labels, "doc_id", "left").select(F.coalesce("source", F.lit("")).alias("source"), "fails", "good", "toxic")
+    return audit.audit_orders(parts, "source", {"good_lost": "good", "toxic_lost": "toxic"})

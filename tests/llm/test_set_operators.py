@@ -121,6 +121,13 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(df.where("false")).collect() == []
 
 
+def test_mix_of_texts_without_words_takes_nothing(spark):
+    df = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, " \n", None)], "doc_id long, text string, source string")
+    rows = mixing.mix(df).collect()
+    assert sorted((r.row.doc_id, r.mix.size, r.mix.target, r.mix.shards) for r in rows) == [(i, 0, 0.0, []) for i in (1, 2, 3)]
+    assert mixing.arrange(mixing.mix(df)).collect() == []
+
+
 def filled(sizes):
     """Targets by repeated resharing of what exceeds twice a source's size."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))

@@ -146,6 +146,11 @@ def test_line_removal_matches_brute_force(spark):
     assert dropped(spark, docs) == want
 
 
+def test_long_repeated_texts_lose_all_their_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(20_000))
+    assert dropped(spark, [(1, text), (2, text), (3, text + "\nlast")]) == {1: text, 2: "", 3: "last"}
+
+
 def test_line_removal_keeps_other_columns_and_repeated_rows(spark):
     schema = "doc_id long, text string, row string, hash int, n_chars long, lines int"
     rows = [(1, "a\nb\nc", "r", 1, 5, 9), (1, "a\nb\nc", "r", 1, 5, 9), (None, "a\nb\nc", None, None, None, None)]
@@ -201,6 +206,22 @@ def test_pages_of_sections_keep_all_but_links():
         assert html_text.main_text(f"<body><a href=x>Home</a> | <a href=x>About</a><h1>Title</h1>{page}<div>{links}</div>") == want
 
 
+def test_text_beside_an_article_stays():
+    text = "A sentence of the article, which goes on, and on, for a while. " * 4
+    article = f"<article><p>{text}</p><p>{text}</p></article>"
+    links = "<div>" + "<a href=x>Some other page</a> " * 5 + "</div>"
+    rest = "<p>A short lead.</p>", "<article><p>A second one.</p></article>", "<section><h2>More</h2><p>First.</p><p>Second.</p></section>"
+    for tag in ("main", "div"):
+        page = f"<body><nav>Menu</nav><{tag}><h1>Title</h1>{rest[0]}{article}{links}{rest[1]}{rest[2]}</{tag}><footer>End</footer>"
+        assert html_text.main_text(page) == "\n".join(["Title", "A short lead.", text.strip(), text.strip(), "A second one.", "More", "First.", "Second."])
+
+
+def test_comments_under_a_short_article_go():
+    comments = f"<section id=comments>{'<p>What a reader has to say, at some length, about it.</p>' * 9}</section>"
+    for page in (f"<article><h1>Title</h1><p>Just this.</p></article>{comments}", f"<article><h1>Title</h1><p>Just this.</p>{comments}</article>"):
+        assert html_text.main_text(f"<body>{page}") == "Title\nJust this."
+
+
 def test_word_hashes_do_not_depend_on_blocks():
     from revlens.llm.hashing import BLOCK_BYTES, shingle_sets
 
