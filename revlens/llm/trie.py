@@ -163,8 +163,12 @@ def build(conversations: DataFrame, container: int = CONTAINER) -> DataFrame:
     checkpoint_root(conversations.sparkSession)
     paths = distinct_paths(conversations).withColumn("end", _key("path", _depth("path"))).checkpoint()
     steps = paths.select("end", "path", F.explode(F.sequence(F.lit(0), _depth("path"))).alias("d")).select("end", "d", _key("path", F.col("d")).alias("key"))
-    burst = steps.groupBy("key").count().where(F.col("count") > container).select("key")
-    bursts = steps.join(burst, "key").groupBy("end").agg(F.max("d").alias("burst"))
+    # Most paths may pass one head. Its steps are split over ``container`` tasks; as each head has more paths
+    # than that, the copies of the heads stay fewer than the steps.
+    split = F.pmod(F.xxhash64("end"), F.lit(container)).cast("int").alias("split")
+    burst = (steps.groupBy("key").count().where(F.col("count") > container)
+             .select("key", F.explode(F.sequence(F.lit(0), F.lit(container - 1))).alias("split")))
+    bursts = steps.select("end", "d", "key", split).join(burst, ["key", "split"]).groupBy("end").agg(F.max("d").alias("burst"))
     paths = paths.join(bursts, "end", "left").withColumn("burst", F.coalesce("burst", F.lit(-1))).checkpoint()
 
     inner = paths.where(_depth("path") > F.col("burst")).select(_key("path", F.col("burst") + 1).alias("container"), "burst", "path", "low", "n", "ends")
