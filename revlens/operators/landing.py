@@ -23,11 +23,12 @@ def _micros(ts: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts).cast("timestamp_ntz"))
 
 
-def _pick_one(records: DataFrame, order: list[Column], key: str = "review_id") -> DataFrame:
-    payload = [c for c in records.columns if c != key]
+def _pick_one(records: DataFrame, order: list[Column], *keys: str) -> DataFrame:
+    keys = keys or ("review_id",)
+    payload = [c for c in records.columns if c not in keys]
     best = F.min(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                           *[F.col(c) for c in payload])).alias("_best")
-    return records.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
+    return records.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
 _TIE_BREAKS = ("content", "score", "app_version", "thumbs_up_count", "reply_content", "replied_at", "lang")
@@ -50,6 +51,14 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return _pick_one(records, order)
 
 
+def latest_records(records: DataFrame, *keys: str, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Per review id, or other ``keys``, the record with the latest ``at``, then ``fetched_at``; remaining ties prefer
+    non-null and then smallest content, the largest of each of ``ties``, the smallest app_id and score, nulls last."""
+    smallest = lambda c: [F.col(c).isNull(), F.col(c)]
+    order = [-_micros("at"), -_micros("fetched_at"), *smallest("content"), *(-F.col(c) for c in ties), *smallest("app_id"), *smallest("score")]
+    return _pick_one(records, order, *keys)
+
+
 def first_fetched(records: DataFrame) -> DataFrame:
     """Per review id, the record with the earliest ``fetched_at``, then earliest ``at``;
     remaining ties prefer non-null content, then the smallest content (then the

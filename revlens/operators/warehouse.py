@@ -4,7 +4,8 @@ The warehouse is two Parquet tables under one folder: ``banks`` (dimension)
 and ``reviews`` (fact, keyed by review_id). Loads are insert-if-absent: new
 rows are found with an anti join against the fact table, materialised with a
 reliable checkpoint, then appended, so a rerun after a complete or partial run
-inserts exactly the rows still missing and nothing twice.
+inserts exactly the rows still missing and nothing twice. Jobs that change or
+remove stored rows write a new version of the table and switch to it at the end.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import strip_whitespace
 from revlens.operators.cleaning import parse_review_date
-from revlens.operators.landing import SOURCE_NAME, dense_index
+from revlens.functions.sentiment import sentiment_label, sentiment_score
+from revlens.operators.landing import SOURCE_NAME, dense_index, latest_records
 from revlens.operators.reports import (avg_rating_by_bank, null_audit, review_count_by_bank,
                                        sentiment_distribution, top_themes)
+from revlens.operators.scoring import latest_logits
 from revlens.operators.themes import assign_themes
-from revlens.session import checkpoint_root, path_exists
+from revlens.session import checkpoint_root
+from revlens.sources.versions import Snapshot, fit, open_warehouse, require
 
 log = logging.getLogger(__name__)
 
@@ -193,28 +197,108 @@ class LoadResult:
     verification: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _banks_path(root: str) -> str:
-    return f"{root}/banks"
+BANK_COLUMNS = ("bank_id", "bank_name", "app_name", "created_at")
+REQUIRED_COLUMNS = {"banks": ("bank_id", "bank_name"), "reviews": ("review_id", "review_text")}
 
 
-def _fact_path(root: str) -> str:
-    return f"{root}/reviews"
+def create_tables(spark: SparkSession, root: str, banks: DataFrame, stored: DataFrame) -> Snapshot:
+    """Create the dimension and fact tables if absent or left unfinished by a killed run, seeded with existing rows."""
+    return open_warehouse(spark, root).create_absent(banks=banks.select(*BANK_COLUMNS), reviews=stored)
 
 
-def create_tables(spark: SparkSession, root: str, banks: DataFrame, stored: DataFrame) -> None:
-    """Create the dimension and fact tables if absent, seeded with existing rows."""
-    if not path_exists(spark, _banks_path(root)):
-        banks.select("bank_id", "bank_name", "app_name", "created_at").write.parquet(_banks_path(root))
-    if not path_exists(spark, _fact_path(root)):
-        stored.write.parquet(_fact_path(root))
+def recreate_tables(snapshot: Snapshot, banks: DataFrame, fact_schema: DataFrame) -> Snapshot:
+    """Drop the dimension and the fact table, whatever is there, and create both anew.
+
+    The dimension gets one row per bank name of ``banks``, that with the smallest id; the fact table
+    has the columns of ``fact_schema`` and no rows. Both appear in one step, and
+    later writes refuse nulls in their required columns.
+    """
+    named = (banks.where("bank_name IS NOT NULL AND bank_id IS NOT NULL").groupBy("bank_name")
+             .agg(F.min(F.struct("bank_id", "app_name", "created_at")).alias("bank")).select("bank_name", "bank.*").select(*BANK_COLUMNS))
+    return snapshot.replace(banks=require(named.coalesce(1), REQUIRED_COLUMNS["banks"]),
+                            reviews=require(fact_schema.limit(0), REQUIRED_COLUMNS["reviews"]))
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_fact_path(root))
+    return open_warehouse(spark, root).read("reviews")
 
 
 def read_banks(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_banks_path(root))
+    return open_warehouse(spark, root).read("banks")
+
+
+def append_rows(spark: SparkSession, root: str, table: str, rows: DataFrame) -> None:
+    """Append rows to the present version of a table, in its types; nulls in its required columns fail the write."""
+    snapshot = open_warehouse(spark, root)
+    fit(rows, snapshot.read(table).schema).write.mode("append").parquet(snapshot.path(table))
+
+
+def insert_new_rows(spark: SparkSession, root: str, rows: DataFrame, banks: DataFrame) -> DataFrame:
+    """Append the first copy of each raw row whose review id the fact table lacks; returns the decision per id.
+
+    Rows that the fact table can't hold, for want of a text, a known bank or a valid rating, are not appended.
+    """
+    checkpoint_root(spark)
+    decisions = insert_decisions(rows, read_fact(spark, root)).checkpoint(eager=True)
+    chosen = decisions.where("outcome = 'inserted'").select(F.col("chosen_seq").alias("ingest_seq"))
+    first = rows.join(chosen, "ingest_seq", "left_semi")
+    broken = constraint_violations(first, banks).select("ingest_seq").distinct()
+    ids = dimension_lookup(first, banks).select("ingest_seq", "bank_id")
+    new = (conform_schema(first).join(broken, "ingest_seq", "left_anti").join(ids, "ingest_seq")
+           .select(*FACT_COLUMNS, F.localtimestamp().alias("created_at")).checkpoint(eager=True))
+    append_rows(spark, root, "reviews", new)
+    return decisions
+
+
+# ---------------------------------------------------------------- changing stored rows
+
+def merge_records(fact: DataFrame, records: DataFrame, banks: DataFrame) -> DataFrame:
+    """The fact table brought up to date with landed store records, with the ``action`` taken for each row.
+
+    The latest record of each review counts, if it has a text, a score from 1 to 5 or none, and
+    an app of the bank dimension. It is inserted if the fact table lacks its review, and replaces a stored row of an earlier
+    or no date. All else is kept as it is.
+    """
+    latest = latest_records(records.select("review_id", "app_id", "content", "score", "at", "fetched_at"))
+    valid = latest.where("content IS NOT NULL AND (score IS NULL OR score BETWEEN 1 AND 5)").join(banks.select("app_id", "bank_id"), "app_id")
+    fresh = valid.select("review_id", F.struct(
+        "review_id", "bank_id", strip_whitespace("content").alias("review_text"), F.col("score").alias("rating"), F.to_date("at").alias("review_date"),
+        F.lit("NEUTRAL").alias("sentiment_label"), F.lit(0.5).cast("decimal(5,4)").alias("sentiment_score"), F.lit("Other").alias("identified_theme"),
+        F.lit(SOURCE_NAME).alias("source"), F.localtimestamp().alias("created_at")).alias("new"))
+    both = fact.select("review_id", F.struct(*FACT_COLUMNS, "created_at").alias("old")).join(fresh, "review_id", "full")
+    newer = F.col("old.review_date").isNull() | (F.col("old.review_date") < F.col("new.review_date"))
+    action = (F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNotNull() & newer, "updated").otherwise("kept"))
+    both = both.select(action.alias("action"), "old", "new")
+    pick = lambda c: F.when(F.col("action") == "kept", F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c)
+    return both.select(*map(pick, (*FACT_COLUMNS, "created_at")), "action")
+
+
+def relabel(fact: DataFrame, scores: DataFrame, theme_rules: DataFrame) -> DataFrame:
+    """The fact table with sentiment and theme derived anew, and whether that ``changed`` a row.
+
+    Sentiment comes from a review's latest model output; without one, or if it holds no logits, the stored values stay.
+    """
+    latest = latest_logits(scores.where("review_id IS NOT NULL"))
+    new = {"sentiment_label": F.coalesce(sentiment_label("logits"), F.col("sentiment_label")),
+           "sentiment_score": F.coalesce(F.round(sentiment_score("logits"), 4).cast("decimal(5,4)"), F.col("sentiment_score")),
+           "identified_theme": F.col("_theme")}
+    rows = assign_themes(fact.join(latest, "review_id", "left"), theme_rules, "review_text", "_theme")
+    same = [value.eqNullSafe(F.col(name)) for name, value in new.items()]
+    return rows.select(*(new[c].alias(c) if c in new else F.col(c) for c in fact.columns), (~(same[0] & same[1] & same[2])).alias("changed"))
+
+
+def replace_fact(snapshot: Snapshot, rows: DataFrame, flag: str) -> tuple[DataFrame, dict]:
+    """Make ``rows``, derived from the fact table, its next version; returns them with the number of rows by ``flag``.
+
+    The rows are materialised first, so the counts and the new version agree. If no row differs, nothing is written.
+    """
+    checkpoint_root(snapshot.spark)
+    rows = rows.checkpoint(eager=True)
+    counts = {r[flag]: r["count"] for r in rows.groupBy(flag).count().collect()}
+    log.info("fact table at %s: %s", snapshot.root, counts)
+    if set(counts) - {"kept", False}:
+        snapshot.replace(reviews=fit(rows, snapshot.read("reviews").schema))
+    return rows, counts
 
 
 def insert_missing_banks(spark: SparkSession, root: str, bank_apps: DataFrame) -> int:
@@ -228,7 +312,7 @@ def insert_missing_banks(spark: SparkSession, root: str, bank_apps: DataFrame) -
         raise ValueError(f"bank {clash['bank_name']!r} has id {clash['bank_id']}, which {clash['holder']!r} holds already")
     n = missing.count()
     if n:
-        missing.select("bank_id", "bank_name", "app_name", "created_at").write.mode("append").parquet(_banks_path(root))
+        append_rows(spark, root, "banks", missing)
     return n
 
 
@@ -280,7 +364,7 @@ def load_reviews(spark: SparkSession, root: str, scored: DataFrame, theme_rules:
     inserted = new_rows.count()
     conflicting = counts["accepted"] - inserted
     if inserted:
-        new_rows.write.mode("append").parquet(_fact_path(root))
+        append_rows(spark, root, "reviews", new_rows)
     log.info("warehouse load %s: inserted=%d conflicting=%d rejected=%d",
              run_id, inserted, conflicting, counts["rejected"])
 

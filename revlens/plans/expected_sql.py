@@ -98,3 +98,7 @@ FIRST_FETCHED_CTE = """firstf AS (
     SELECT *, row_number() OVER (PARTITION BY review_id
         ORDER BY fetched_at, "at", content IS NULL, content, score IS NULL, score) AS r
     FROM app_reviews) WHERE r = 1)"""
+
+LATEST_RECORD_CTE = """latest_record AS (
+  SELECT * FROM app_reviews QUALIFY row_number() OVER (PARTITION BY review_id
+      ORDER BY "at" DESC, fetched_at DESC, content IS NULL, content, app_id, score NULLS LAST) = 1)"""

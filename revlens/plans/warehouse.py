@@ -12,7 +12,8 @@ from revlens.operators import warehouse as W
 from revlens.plans.common import cleaned, scored, table
 from revlens.session import local_path, new_run_dir
 from revlens.sources import jdbc
-from revlens.plans.expected_sql import CLEANED_CTE, SCORED_CTE, WS
+from revlens.sources.versions import REQUIRED, Snapshot, open_warehouse
+from revlens.plans.expected_sql import CLEANED_CTE, LATEST_RECORD_CTE, SCORED_CTE, WS, strip_sql
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -34,30 +35,78 @@ def dimension_lookup(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def dimension_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append banks named in incoming rows that the dimension lacks; return the dimension."""
+    """Append banks named in incoming rows that the warehouse's dimension lacks; return the dimension.
+
+    The dimension is created from the known banks if ``out_dir`` has none, so the job can be repeated.
+    """
     out = out_dir or new_run_dir(spark, "dimension_upsert")
-    path = f"{out}/banks"
-    table(spark, base_dir, "bank_apps").select("bank_id", "bank_name", "app_name").write.parquet(path)
-    incoming = table(spark, base_dir, "review_rows")
-    W.new_dimension_rows(spark.read.parquet(path), incoming).checkpoint(eager=True).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    banks = table(spark, base_dir, "bank_apps").select("bank_id", "bank_name", "app_name")
+    open_warehouse(spark, out).create_absent(banks=banks)
+    new = W.new_dimension_rows(W.read_banks(spark, out), table(spark, base_dir, "review_rows")).checkpoint(eager=True)
+    W.append_rows(spark, out, "banks", new)
+    return W.read_banks(spark, out)
+
+
+def _seeded(spark: SparkSession, base_dir: str, root: str) -> Snapshot:
+    """The warehouse at ``root``, created from the stored reviews and known banks if absent."""
+    return W.create_tables(spark, root, table(spark, base_dir, "bank_apps"), table(spark, base_dir, "stored_reviews"))
 
 
 def fact_insert_new(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per incoming id, inserted or conflict; inserted first copies are appended to the fact table."""
+    """Per incoming id, inserted or conflict; valid first copies are appended to the fact table.
+
+    The fact table is created from the stored reviews if ``out_dir`` has none, so the job can be repeated.
+    """
     out = out_dir or new_run_dir(spark, "fact_insert")
-    path = f"{out}/reviews"
-    table(spark, base_dir, "stored_reviews").write.parquet(path)
-    rows = table(spark, base_dir, "review_rows")
-    decisions = W.insert_decisions(rows, spark.read.parquet(path)).checkpoint(eager=True)
-    conformed = W.conform_schema(rows)
-    chosen = decisions.where(F.col("outcome") == "inserted").select(F.col("chosen_seq").alias("ingest_seq"))
-    new = conformed.join(chosen, "ingest_seq", "left_semi")
-    (new.select("review_id", F.lit(None).cast("long").alias("bank_id"), "review_text", "rating", "review_date",
-                "sentiment_label", F.col("sentiment_score").cast("decimal(5,4)").alias("sentiment_score"),
-                "identified_theme", "source", F.localtimestamp().cast("timestamp_ntz").alias("created_at"))
-     .write.mode("append").parquet(path))
-    return decisions
+    _seeded(spark, base_dir, out)
+    return W.insert_new_rows(spark, out, table(spark, base_dir, "review_rows"), table(spark, base_dir, "bank_apps"))
+
+
+def star_schema_create(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drop the warehouse's tables and create both anew, with the banks alone; returns their columns and row counts.
+
+    A given ``out_dir`` may hold tables, none, or what a killed run left.
+    """
+    root = out_dir or new_run_dir(spark, "star_schema")
+    stored = table(spark, base_dir, "stored_reviews")
+    new = W.recreate_tables(_seeded(spark, base_dir, root), table(spark, base_dir, "bank_apps"), stored)
+    parts = []
+    for name in ("banks", "reviews"):
+        rows = new.read(name)
+        columns = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                                     F.lit(f.dataType.simpleString().replace("timestamp_ntz", "timestamp")).alias("data_type"),
+                                     F.lit(f.metadata == REQUIRED).alias("required")) for i, f in enumerate(rows.schema, 1)))
+        parts.append(rows.agg(F.count("*").alias("table_rows")).select(F.lit(name).alias("table_name"), "table_rows", F.explode(columns).alias("c"))
+                     .select("table_name", "c.*", "table_rows"))
+    return parts[0].union(parts[1])
+
+
+def warehouse_merge_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Insert new and replace edited reviews of the fact table from landed store records; returns the table with each row's action.
+
+    The number of rows inserted, updated and kept goes to a report folder of the run.
+    """
+    root = out_dir or new_run_dir(spark, "warehouse_merge")
+    snapshot = _seeded(spark, base_dir, root)
+    merged = W.merge_records(snapshot.read("reviews"), table(spark, base_dir, "app_reviews"), table(spark, base_dir, "bank_apps"))
+    rows, counts = W.replace_fact(snapshot, merged, "action")
+    _write_counts(spark, root, "merge", {action: counts.get(action, 0) for action in ("inserted", "updated", "kept")})
+    return rows.drop("created_at")
+
+
+def warehouse_relabel_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Derive sentiment and theme of every stored review anew and replace the fact table; returns it with what changed."""
+    root = out_dir or new_run_dir(spark, "warehouse_relabel")
+    snapshot = _seeded(spark, base_dir, root)
+    relabelled = W.relabel(snapshot.read("reviews"), table(spark, base_dir, "review_scores"), table(spark, base_dir, "theme_rules"))
+    rows, counts = W.replace_fact(snapshot, relabelled, "changed")
+    _write_counts(spark, root, "relabel", {"changed": counts.get(True, 0), "unchanged": counts.get(False, 0)})
+    return rows.drop("created_at")
+
+
+def _write_counts(spark: SparkSession, root: str, job: str, counts: dict[str, int]) -> None:
+    row = spark.range(1).select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
+    row.write.parquet(f"{root}/reports/{job}/run={uuid.uuid4().hex}")
 
 
 def rejected_bank_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,6 +249,45 @@ SELECT review_id, min(ingest_seq) AS chosen_seq,
        CASE WHEN review_id IN (SELECT review_id FROM stored_reviews) THEN 'conflict' ELSE 'inserted' END AS outcome
 FROM review_rows WHERE review_id IS NOT NULL GROUP BY review_id"""
 
+STAR_SCHEMA_CREATE_SQL = """
+WITH b AS (SELECT count(DISTINCT bank_name) AS n FROM bank_apps),
+kinds AS (SELECT column_name AS c, CASE WHEN column_type LIKE 'TIMESTAMP%' THEN 'timestamp' WHEN column_type = 'VARCHAR' THEN 'string'
+                 WHEN column_type = 'INTEGER' THEN 'int' ELSE lower(column_type) END AS t
+          FROM (DESCRIBE stored_reviews) UNION
+          SELECT column_name, CASE WHEN column_type LIKE 'TIMESTAMP%' THEN 'timestamp' WHEN column_type = 'VARCHAR' THEN 'string' ELSE lower(column_type) END
+          FROM (DESCRIBE bank_apps)),
+cols AS (SELECT 'banks' AS table_name, unnest(['bank_id', 'bank_name', 'app_name', 'created_at']) AS c, unnest([1, 2, 3, 4]) AS position
+         UNION ALL SELECT 'reviews', unnest(['review_id', 'bank_id', 'review_text', 'rating', 'review_date', 'sentiment_label', 'sentiment_score',
+                                             'identified_theme', 'source', 'created_at']), unnest([1, 2, 3, 4, 5, 6, 7, 8, 9, 10]))
+SELECT table_name, position, c AS column_name, t AS data_type,
+       (table_name = 'banks' AND c IN ('bank_id', 'bank_name')) OR (table_name = 'reviews' AND c IN ('review_id', 'review_text')) AS required,
+       CASE table_name WHEN 'banks' THEN b.n ELSE 0 END AS table_rows
+FROM cols JOIN kinds USING (c), b"""
+
+WAREHOUSE_MERGE_JOB_SQL = f"""
+WITH {LATEST_RECORD_CTE},
+new AS (SELECT r.review_id, b.bank_id, {strip_sql('r.content')} AS review_text, r.score AS rating, CAST(r.at AS DATE) AS review_date,
+               'NEUTRAL' AS sentiment_label, CAST(0.5 AS DECIMAL(5,4)) AS sentiment_score, 'Other' AS identified_theme, 'Google Play' AS source
+        FROM latest_record r JOIN bank_apps b ON r.app_id = b.app_id WHERE r.content IS NOT NULL AND coalesce(r.score, 1) BETWEEN 1 AND 5),
+replaced AS (SELECT s.review_id FROM stored_reviews s JOIN new USING (review_id) WHERE s.review_date IS NULL OR s.review_date < new.review_date)
+SELECT review_id, bank_id, review_text, rating, review_date, sentiment_label, sentiment_score, identified_theme, source, 'kept' AS action
+FROM stored_reviews WHERE review_id NOT IN (FROM replaced)
+UNION ALL
+SELECT *, CASE WHEN review_id IN (FROM replaced) THEN 'updated' ELSE 'inserted' END FROM new
+WHERE review_id IN (FROM replaced) OR review_id NOT IN (SELECT review_id FROM stored_reviews)"""
+
+WAREHOUSE_RELABEL_JOB_SQL = """
+WITH s AS (SELECT review_id, logits[1] AS l0, logits[2] AS l1, 1 / (1 + exp(-abs(logits[2] - logits[1]))) AS p FROM review_scores
+           WHERE review_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY scored_at DESC, score_id DESC) = 1),
+n AS (SELECT f.*, coalesce(CASE WHEN p < 0.6 THEN 'NEUTRAL' WHEN l1 > l0 THEN 'POSITIVE' WHEN p IS NOT NULL THEN 'NEGATIVE' END, sentiment_label) AS label,
+             coalesce(CAST(round(p, 4) AS DECIMAL(5,4)), sentiment_score) AS score,
+             coalesce((SELECT t.theme FROM theme_rules t WHERE len(list_filter(t.keywords, lambda k: contains(lower(f.review_text), k))) > 0
+                       ORDER BY t.theme_rank LIMIT 1), 'Other') AS theme
+      FROM stored_reviews f LEFT JOIN s USING (review_id))
+SELECT review_id, bank_id, review_text, rating, review_date, label AS sentiment_label, score AS sentiment_score, theme AS identified_theme, source,
+       label IS DISTINCT FROM sentiment_label OR score IS DISTINCT FROM sentiment_score OR theme IS DISTINCT FROM identified_theme AS changed
+FROM n"""
+
 REJECTED_BANK_NAMES_SQL = f"""
 WITH c AS (SELECT bank, count(*) AS n FROM review_rows GROUP BY bank),
 norm AS (SELECT lower(regexp_replace(bank_name, '^[{WS}]+|[{WS}]+$', '', 'g')) AS k, min(bank_name) AS candidate
