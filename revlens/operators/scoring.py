@@ -21,7 +21,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -145,3 +145,29 @@ def model_logits(model: AnyModel, df: DataFrame, text: str, out: str = "logits")
     if isinstance(model, PipelineModel):
         return classifier_logits(model, df, out)
     return predict_logits(df, text, model, out=out)
+
+
+def complaint(rating: str) -> Column:
+    """True for one or two stars, false for three to five, else null."""
+    return F.when(F.col(rating).isin(1.0, 2.0), True).when(F.col(rating).isin(3.0, 4.0, 5.0), False)
+
+
+def predict_complaints(model: PipelineModel | float, rows: DataFrame, text: str = "review") -> DataFrame:
+    """Add ``probability`` of a complaint and whether it is ``predicted`` to rows with a text.
+
+    ``model`` is a fitted text classifier, or one probability for all texts where there was nothing to learn from.
+    """
+    if isinstance(model, PipelineModel):
+        margin = F.col("logits")[1] - F.col("logits")[0]
+        scored = classifier_logits(model, rows).withColumn("probability", 1 / (1 + F.exp(-margin))).drop("logits")
+    else:
+        scored = rows.withColumn("probability", F.lit(float(model)))
+    return scored.withColumn("predicted", F.col("probability") >= 0.5)
+
+
+def fit_complaints(labeled: DataFrame, text: str = "review") -> PipelineModel | float:
+    """A text classifier of complaints from rows with ``complaint``; if all rows agree, the share that does; without rows, 0.5."""
+    counts = {r["complaint"]: r["count"] for r in labeled.groupBy("complaint").count().collect()}
+    if len(counts) < 2:
+        return next((float(value) for value in counts), 0.5)
+    return fit_text_classifier(labeled.select(text, F.col("complaint").cast("double").alias("label")), text, "label")

@@ -230,7 +230,7 @@ def read_banks(spark: SparkSession, root: str) -> DataFrame:
 def append_rows(spark: SparkSession, root: str, table: str, rows: DataFrame) -> None:
     """Append rows to the present version of a table, in its types; nulls in its required columns fail the write."""
     snapshot = open_warehouse(spark, root)
-    fit(rows, snapshot.read(table).schema).write.mode("append").parquet(snapshot.path(table))
+    fit(rows, snapshot.read(table).schema).write.mode("append").parquet(snapshot.paths(table)[-1])
 
 
 def insert_new_rows(spark: SparkSession, root: str, rows: DataFrame, banks: DataFrame) -> DataFrame:
@@ -250,6 +250,50 @@ def insert_new_rows(spark: SparkSession, root: str, rows: DataFrame, banks: Data
     return decisions
 
 
+def day_batches(rows: DataFrame, banks: DataFrame) -> DataFrame:
+    """Raw rows with their ``day`` (the date as written, up to ten characters), and per row whether it is ``bad`` and its bank ``known``.
+
+    A row is bad if the fact table can't hold its id, text or rating, or if its day is no calendar date.
+    """
+    day = F.substring("date", 1, 10)
+    real = day.rlike(r"^\d{4}-\d{2}-\d{2}$") & day.try_cast("date").isNotNull()
+    bad = (F.col("review_id").isNull() | (F.length("review_id") > MAX_ID_LENGTH) | F.col("review").isNull()
+           | (F.col("rating").isNotNull() & ~F.col("rating").isin(1.0, 2.0, 3.0, 4.0, 5.0)) | (day.isNotNull() & ~real))
+    known = banks.select(F.col("bank_name").alias("bank"), "bank_id").where("bank IS NOT NULL").groupBy("bank").agg(F.min("bank_id").alias("bank_id"))
+    return rows.join(known, "bank", "left").select("*", day.alias("day"), bad.alias("bad"), F.col("bank_id").isNotNull().alias("known"))
+
+
+def load_batches(snapshot: Snapshot, rows: DataFrame, banks: DataFrame) -> DataFrame:
+    """Load raw rows in batches of one bank and day, each as a whole or not at all; returns what happened to each batch.
+
+    A batch of an unknown bank is skipped, one with a bad row refused. Of the others, the first row of each
+    review id that the fact table lacks is inserted. The rows of all loaded batches appear in one step, so a killed run
+    stores no part of any.
+    """
+    checkpoint_root(snapshot.spark)
+    checked = day_batches(rows, banks)
+    outcome = F.when(~F.col("known"), "skipped").when(F.col("bad_rows") > 0, "refused").otherwise("loaded")
+    batches = (checked.groupBy("bank", "day", "known").agg(F.count("*").alias("n_rows"), F.count_if("bad").alias("bad_rows"))
+               .select("bank", "day", "n_rows", "bad_rows", outcome.alias("outcome")).checkpoint(eager=True))
+    loaded = batches.where("outcome = 'loaded'").select(F.col("bank").alias("_bank"), F.col("day").alias("_day"))
+    incoming = checked.join(loaded, (F.col("bank") == F.col("_bank")) & F.col("day").eqNullSafe(F.col("_day")), "left_semi")
+    first = incoming.groupBy("review_id").agg(F.min("ingest_seq").alias("ingest_seq"))
+    first = first.join(snapshot.read("reviews").select("review_id"), "review_id", "left_anti").select("ingest_seq")
+    new = incoming.join(first, "ingest_seq", "left_semi").checkpoint(eager=True)
+    inserted = new.groupBy(F.col("bank").alias("_bank"), F.col("day").alias("_day")).agg(F.count("*").alias("inserted"))
+    if not new.isEmpty():
+        fact = conform_schema(new.drop("bank_id", "day", "bad", "known")).join(new.select("ingest_seq", "bank_id"), "ingest_seq")
+        fact = fact.select(*FACT_COLUMNS, F.localtimestamp().alias("created_at"))
+        snapshot.append(reviews=fit(fact, snapshot.read("reviews").schema))
+    unknown = batches.where("outcome = 'skipped'").agg(F.count_distinct("bank"), F.min("bank"), F.sum("n_rows")).first()
+    if unknown[2]:
+        log.warning("%d rows of %d unknown banks skipped, %r among them", unknown[2], unknown[0], unknown[1])
+    counted = batches.join(inserted, (F.col("bank") == F.col("_bank")) & F.col("day").eqNullSafe(F.col("_day")), "left")
+    done = F.coalesce("inserted", F.lit(0))
+    return counted.select("bank", "day", "n_rows", "bad_rows", "outcome", done.alias("inserted"),
+                          F.when(F.col("outcome") == "loaded", F.col("n_rows") - done).otherwise(0).alias("conflicting"))
+
+
 # ---------------------------------------------------------------- changing stored rows
 
 def merge_records(fact: DataFrame, records: DataFrame, banks: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.sentiment import NEGATIVE, POSITIVE, sentiment_label as label_of, sentiment_score as score_of
 from revlens.operators import scoring as S
+from revlens.operators.cleaning import dedup_keep_first, parse_review_date
 from revlens.operators.quality import reviews_per_group
 from revlens.operators.reports import sentiment_by_group, sentiment_distribution
 from revlens.plans.common import cleaned, scored, table
@@ -98,6 +99,38 @@ def sentiment_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     return written
 
 
+def supplied_model_scoring(spark: SparkSession, base_dir: str, model: S.AnyModel, out_dir: str | None = None) -> DataFrame:
+    """Label and confidence of every cleaned review from a model of the caller's, as for :func:`sentiment_score`.
+
+    The scored table and the label counts, overall and per bank, are written as by :func:`sentiment_scoring_job`.
+    """
+    return sentiment_scoring_job(spark, base_dir, out_dir, model).select("ingest_seq", "review_id", "sentiment_label", "sentiment_score")
+
+
+def complaint_prediction_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, until: str = "2025-10-01",
+                             model: PipelineModel | None = None) -> DataFrame:
+    """Predict complaints among reviews from ``until`` on and those without date or rating, after learning from the others.
+
+    Only the text is looked at. The trained model is saved under ``model`` in the run's folder; load it with
+    ``PipelineModel.load`` and pass it as ``model`` to skip the training. The accuracy on later reviews with a
+    rating goes to the run's report.
+    """
+    out = out_dir or new_run_dir(spark, "complaint_prediction")
+    rows = dedup_keep_first(table(spark, base_dir, "review_rows")).where("review IS NOT NULL")
+    rows = rows.select("ingest_seq", "review", S.complaint("rating").alias("complaint"), parse_review_date("date").alias("date"))
+    known = F.col("complaint").isNotNull() & F.coalesce(F.col("date") < F.lit(until).cast("date"), F.lit(False))
+    if model is None:
+        model = S.fit_complaints(rows.where(known))
+        if isinstance(model, PipelineModel):
+            model.save(f"{out}/model")
+    predicted = S.predict_complaints(model, rows.where(~known)).select("ingest_seq", "complaint", "probability", "predicted")
+    predicted.write.parquet(f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    (written.agg(F.count("complaint").alias("rated"), F.avg((F.col("complaint") == F.col("predicted")).cast("int")).alias("accuracy"))
+     .write.parquet(f"{out}/report/accuracy"))
+    return written
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _LABEL = """CASE WHEN logits IS NULL THEN NULL

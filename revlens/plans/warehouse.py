@@ -104,6 +104,15 @@ def warehouse_relabel_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     return rows.drop("created_at")
 
 
+def all_or_nothing_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load incoming reviews in daily batches per bank, each as a whole or not at all; returns and writes the batch report."""
+    root = out_dir or new_run_dir(spark, "batch_load")
+    report = W.load_batches(_seeded(spark, base_dir, root), table(spark, base_dir, "review_rows"), table(spark, base_dir, "bank_apps"))
+    path = f"{root}/reports/batches/run={uuid.uuid4().hex}"
+    report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _write_counts(spark: SparkSession, root: str, job: str, counts: dict[str, int]) -> None:
     row = spark.range(1).select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
     row.write.parquet(f"{root}/reports/{job}/run={uuid.uuid4().hex}")
@@ -288,6 +297,19 @@ SELECT review_id, bank_id, review_text, rating, review_date, label AS sentiment_
        label IS DISTINCT FROM sentiment_label OR score IS DISTINCT FROM sentiment_score OR theme IS DISTINCT FROM identified_theme AS changed
 FROM n"""
 
+ALL_OR_NOTHING_LOAD_SQL = """
+WITH r AS (SELECT *, substr(date, 1, 10) AS day, bank IN (SELECT bank_name FROM bank_apps) AS known FROM review_rows),
+b AS (SELECT bank, day, count(*) AS n_rows, coalesce(bool_or(known), false) AS known, count(*) FILTER (WHERE review_id IS NULL OR length(review_id) > 100
+          OR review IS NULL OR (rating IS NOT NULL AND rating NOT IN (1, 2, 3, 4, 5))
+          OR (day IS NOT NULL AND (TRY_CAST(day AS DATE) IS NULL OR NOT regexp_full_match(day, '\\d{4}-\\d{2}-\\d{2}')))) AS bad_rows
+      FROM r GROUP BY bank, day),
+o AS (SELECT bank, day, n_rows, bad_rows, CASE WHEN NOT known THEN 'skipped' WHEN bad_rows > 0 THEN 'refused' ELSE 'loaded' END AS outcome FROM b),
+l AS (SELECT r.* FROM r JOIN o ON r.bank = o.bank AND r.day IS NOT DISTINCT FROM o.day WHERE outcome = 'loaded'),
+i AS (SELECT bank, day, count(*) AS n FROM l WHERE ingest_seq IN (SELECT min(ingest_seq) FROM l GROUP BY review_id)
+        AND review_id NOT IN (SELECT review_id FROM stored_reviews) GROUP BY bank, day)
+SELECT o.*, coalesce(i.n, 0) AS inserted, CASE WHEN outcome = 'loaded' THEN n_rows - coalesce(i.n, 0) ELSE 0 END AS conflicting
+FROM o LEFT JOIN i ON o.bank = i.bank AND o.day IS NOT DISTINCT FROM i.day"""
+
 REJECTED_BANK_NAMES_SQL = f"""
 WITH c AS (SELECT bank, count(*) AS n FROM review_rows GROUP BY bank),
 norm AS (SELECT lower(regexp_replace(bank_name, '^[{WS}]+|[{WS}]+$', '', 'g')) AS k, min(bank_name) AS candidate

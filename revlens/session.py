@@ -41,13 +41,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing a local one only if unset."""
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="revlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
+        # The setting itself can't change once a session runs.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-ckpt-"))
+    return checkpoint_root(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """Warehouse tables that can be replaced while others read them.
 
-A warehouse is a folder. A table lies in a subfolder of its name until it is first replaced. A replacement is
-written aside in full; then one small snapshot file, which names the folder of every replaced table, puts it in
+A warehouse is a folder. A table lies in a subfolder of its name until it is first changed here. A change is
+written aside in full; then one small snapshot file, which names the folders of every changed table, puts it in
 place. Readers open the newest complete snapshot, so they see all of a change or none of it, and a run that is
 killed before that leaves every table as it was. Folders of earlier versions stay until someone removes them.
 """
@@ -38,32 +38,39 @@ class Snapshot:
     spark: SparkSession
     root: str
     number: int
-    replaced: dict[str, str]
+    folders: dict[str, list[str]]
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{self.replaced.get(table, table)}"
+    def paths(self, table: str) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in self.folders.get(table, [table])]
 
     def holds(self, table: str) -> bool:
         """True if the table was written to its end; a folder that a killed run left does not count."""
-        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        return path_exists(self.spark, f"{self.paths(table)[0]}/_SUCCESS")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(*self.paths(table))
 
     def replace(self, **tables: DataFrame) -> Snapshot:
         """Write new versions of ``tables``, which may be derived from the present ones, and put all in place at once."""
+        return self._change(tables, {})
+
+    def append(self, **tables: DataFrame) -> Snapshot:
+        """Add rows to ``tables``, all at once: readers see none of them until all are written."""
+        return self._change(tables, {name: self.folders.get(name, [name]) for name in tables})
+
+    def _change(self, tables: dict[str, DataFrame], kept: dict[str, list[str]]) -> Snapshot:
         folder = f"versions/{uuid.uuid4().hex}"
         for name, rows in tables.items():
             rows.write.parquet(f"{self.root}/{folder}/{name}")
-        replaced = self.replaced | {name: f"{folder}/{name}" for name in tables}
+        folders = self.folders | {name: [*kept.get(name, []), f"{folder}/{name}"] for name in tables}
         number = max(_numbers(self.spark, self.root), default=0) + 1
         if open_warehouse(self.spark, self.root).number != self.number:
             raise Conflict(f"{self.root} was changed since snapshot {self.number}")
         files, path = _files(self.spark, f"{self.root}/snapshots/{number:012}")
         stream = files.create(path, False)  # fails if another run made the same file just now
-        stream.write("\n".join([f"{name} {at}" for name, at in replaced.items()] + [LAST_LINE]).encode())
+        stream.write("\n".join([" ".join([name, *at]) for name, at in folders.items()] + [LAST_LINE]).encode())
         stream.close()
-        return Snapshot(self.spark, self.root, number, replaced)
+        return Snapshot(self.spark, self.root, number, folders)
 
     def create_absent(self, **tables: DataFrame) -> Snapshot:
         """Create those of ``tables`` that the warehouse lacks, over what a killed run may have left of them."""
@@ -71,10 +78,10 @@ class Snapshot:
         for name, rows in tables.items():
             if snapshot.holds(name):
                 continue
-            if path_exists(self.spark, snapshot.path(name)):
+            if path_exists(self.spark, snapshot.paths(name)[0]):
                 snapshot = snapshot.replace(**{name: rows})
             else:
-                rows.write.parquet(snapshot.path(name))
+                rows.write.parquet(snapshot.paths(name)[0])
         return snapshot
 
 
@@ -93,7 +100,7 @@ def open_warehouse(spark: SparkSession, root: str) -> Snapshot:
         lines = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
         stream.close()
         if lines[-1] == LAST_LINE:
-            return Snapshot(spark, root, number, dict(line.split(" ", 1) for line in lines[:-1]))
+            return Snapshot(spark, root, number, {name: at for name, *at in map(str.split, lines[:-1])})
     return Snapshot(spark, root, 0, {})
 
 

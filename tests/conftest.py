@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -11,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from pyspark.sql import SparkSession
 
-    from revlens.session import CHECKPOINT_CONF
+    from revlens.session import ensure_checkpoint_dir
 
     builder = (SparkSession.builder.master("local[8]")
                .config("spark.sql.shuffle.partitions", "8")
@@ -20,6 +19,5 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="revlens-test-"))
+    ensure_checkpoint_dir(session)
     yield session

@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import compare, data_dir
 
-MODULES = ["cleaning", "text", "keywords", "sentiment", "themes", "warehouse", "landing", "streams"]
+MODULES = ["cleaning", "text", "keywords", "sentiment", "themes", "warehouse", "landing", "streams", "history"]
 
 
 def _pairs():
