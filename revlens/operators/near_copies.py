@@ -1,8 +1,9 @@
 """Reviews that nearly repeat the words of an older one.
 
-Reviews with the same set of words form a class, of which only the oldest is compared with others. Two sets can be as
-alike as asked for only if they share one of their rarest words, so classes meet in short lists of rare words. As one
-older copy is enough, each is first compared with the oldest of its lists; only what finds none there meets the rest.
+Reviews with the same set of words form a class, of which only the oldest is compared with others. Each set is cut by
+a hash of its words into one part more than the number of words in which a set as alike as asked for can differ. Such a
+set then has some part in common, so only sets that share a whole part, a few words, are compared. As one older copy is
+enough, each is first compared with the oldest set of each of its parts; what finds none there meets the rest.
 """
 
 from __future__ import annotations
@@ -29,6 +30,22 @@ def _older() -> Column:
     return age("other") < age("me")
 
 
+def _parts(words: str, percent: int) -> Column:
+    """The parts of a set of hashed words, each as one key.
+
+    Sets differ in at most ``share`` of their joint size, and their sizes by at most ``ratio``. Both must be cut into equally many
+    parts, so sizes are grouped by powers of ``ratio``, and a set is cut both for its own group and for the next. Empty
+    parts tell nothing and are left out: two sets that share no other part are missed, which is rare.
+    """
+    ratio, share = 100 / percent, (100 - percent) / (100 + percent)
+    group = F.floor(F.log(F.size(words)) / F.log(F.lit(ratio))).cast("int")
+    number = lambda g: F.floor(2 * share * F.pow(F.lit(ratio), g + 1)).cast("int") + 1
+    part = lambda g, i: F.filter(words, lambda word: F.pmod(word, number(g)) == i)
+    keys = F.transform(F.array(group, group + 1), lambda g: F.transform(F.sequence(F.lit(0), number(g) - 1), lambda i: F.struct(
+        g.alias("group"), i.alias("part"), part(g, i).alias("words"))))
+    return F.transform(F.filter(F.flatten(keys), lambda key: F.size(key["words"]) > 0), lambda key: F.xxhash64(key["group"], key["part"], key["words"]))
+
+
 def near_copies(records: DataFrame, percent: int = 80, least_words: int = 8) -> DataFrame:
     """``review_id``, ``copy_of`` and ``similarity`` of every review with an older one of nearly the same words.
 
@@ -37,23 +54,16 @@ def near_copies(records: DataFrame, percent: int = 80, least_words: int = 8) ->
     """
     checkpoint_root(records.sparkSession)
     latest = latest_records(records.select("review_id", "app_id", "content", "score", "at", "fetched_at"))
-    words = F.array_sort(F.array_distinct(F.split(clean_strict("content"), " ")))
-    rows = (latest.select(F.col("review_id").alias("id"), "at", words.alias("words")).where(F.size("words") >= least_words)
-            .withColumn("set", F.sha2(F.array_join("words", " "), 256)).checkpoint())
-    classes = rows.groupBy("set").agg(F.min(F.struct("at", "id", "words")).alias("oldest"), F.count("*").alias("n")).checkpoint()
-    repeated = classes.where("n > 1").select("set", F.col("oldest.id").alias("copy_of"))
-    same = rows.select("set", "id").join(repeated, "set").where("id <> copy_of").select(F.col("id").alias("review_id"), "copy_of", F.lit(1.0).alias("similarity"))
-
-    # Rarest words first; a set of n words that is alike enough to another shares one of the first of them.
-    in_sets = classes.select("oldest.id", "oldest.at", F.explode("oldest.words").alias("word"))
-    ranked = (in_sets.join(in_sets.groupBy("word").count(), "word").groupBy("id", "at")
-              .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")))
-    n = F.size("words")
-    first = F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
-    lists = ranked.select(F.struct("at", "id", "words").alias("me"), F.explode(first).alias("word")).checkpoint()
-    heads = lists.groupBy("word").agg(F.min("me").alias("other"))
-    found = _best(lists.join(heads, "word").where(_older()), percent).checkpoint()
+    words = F.array_sort(F.transform(F.array_distinct(F.split(clean_strict("content"), " ")), lambda word: F.xxhash64(word)))
+    rows = latest.select(F.col("review_id").alias("id"), "at", words.alias("words")).where(F.size("words") >= least_words).checkpoint()
+    classes = rows.groupBy("words").agg(F.min(F.struct("at", "id")).alias("oldest"), F.count("*").alias("n")).checkpoint()
+    repeated = classes.where("n > 1").select("words", F.col("oldest.id").alias("copy_of"))
+    same = rows.join(repeated, "words").where("id <> copy_of").select(F.col("id").alias("review_id"), "copy_of", F.lit(1.0).alias("similarity"))
+
+    lists = classes.select(F.struct("oldest.at", "oldest.id", "words").alias("me"), F.explode(_parts("words", percent)).alias("part")).checkpoint()
+    heads = lists.groupBy("part").agg(F.min("me").alias("other"))
+    found = _best(lists.join(heads, "part").where(_older()), percent).checkpoint()
     rest = lists.join(found.select("review_id"), F.col("me.id") == F.col("review_id"), "left_anti")
     sizes = F.least(F.size("me.words"), F.size("other.words")) * 100 >= percent * F.greatest(F.size("me.words"), F.size("other.words"))
-    more = _best(rest.join(lists.withColumnRenamed("me", "other"), "word").where(_older() & sizes), percent)
+    more = _best(rest.join(lists.withColumnRenamed("me", "other"), "part").where(_older() & sizes), percent)
     return same.union(found).union(more)

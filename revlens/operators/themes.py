@@ -41,11 +41,11 @@ def _with_matches(rows: DataFrame, themes: DataFrame, text: str, out: str) -> Da
     empty keyword occurs in every text; null and empty texts match no theme.
     """
     rules = themes.agg(F.sort_array(F.collect_list(F.struct("theme_rank", "theme", "keywords")))).scalar()
-    hits = F.filter("_rules", lambda rule: F.coalesce(F.exists(
-        rule["keywords"], lambda keyword: F.coalesce(F.contains("_lowered", keyword), F.lit(False))), F.lit(False)))
-    return (rows.withColumn("_rules", rules).withColumn("_lowered", F.lower(text))
-            .withColumn(out, F.when(F.length(text) > 0, F.transform(hits, lambda rule: rule["theme"])))
-            .drop("_rules", "_lowered"))
+    hits = lambda lowered: F.filter("_rules", lambda rule: F.coalesce(F.exists(
+        rule["keywords"], lambda keyword: F.coalesce(F.contains(lowered, keyword), F.lit(False))), F.lit(False)))
+    # As the element of an array the text is lower-cased once, not once per keyword.
+    found = F.transform(F.array(F.lower(text)), lambda lowered: F.transform(hits(lowered), lambda rule: rule["theme"]))[0]
+    return rows.withColumn("_rules", rules).withColumn(out, F.when(F.length(text) > 0, found)).drop("_rules")
 
 
 def assign_themes(rows: DataFrame, themes: DataFrame | None, text: str = "review",

@@ -14,7 +14,7 @@ from revlens.operators.text_ops import preprocess
 from revlens.plans.common import cleaned, scored, table
 from revlens.plans.keywords import BY_BANK, CORPUS, POLARITY, corpus_terms
 from revlens.sources.csv_io import write_csv
-from revlens.session import new_run_dir
+from revlens.session import checkpoint_root, new_run_dir
 from revlens.plans.expected_sql import CLEANED_CTE, SCORED_CTE
 
 # Per-bank theme tables: vocabulary 30, top 25 keywords, banks with 20 reviews or more.
@@ -86,11 +86,13 @@ def _ranked_list(kws: DataFrame, group: list[str], limit: int, name: str) -> Dat
 
 def group_insights(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per bank: top keywords, likes, complaints, and keyword themes."""
+    checkpoint_root(spark)
     stops = table(spark, base_dir, "stop_words")
     rows = scored(spark, base_dir).where(F.col("bank").isNotNull())
     docs = K.with_terms(rows.select("bank", "sentiment_label", "ingest_seq", "review"), clean_basic("review"), stops)
-    docs = docs.select("bank", "sentiment_label", "ingest_seq", "terms")
-    kws = K.tfidf_keywords(docs.drop("sentiment_label"), "bank", **BY_BANK)
+    # Both rankings, the themes and the counts read the terms; write them once.
+    docs = docs.select("bank", "sentiment_label", "ingest_seq", "terms").checkpoint()
+    kws = K.tfidf_keywords(docs.drop("sentiment_label"), "bank", **BY_BANK).checkpoint()
     pol = K.tfidf_keywords(docs.where(F.col("sentiment_label").isin(POSITIVE, NEGATIVE)),
                            ["bank", "sentiment_label"], **POLARITY)
     themes = TH.cluster_keywords(kws, ["bank"], "report")
@@ -99,7 +101,7 @@ def group_insights(spark: SparkSession, base_dir: str) -> DataFrame:
                    .select("bank", F.transform("_t", lambda t: F.struct(
                        t["theme"].alias("theme"),
                        F.slice(t["keywords"], 1, REPORT_THEME_KEYWORDS).alias("keywords"))).alias("themes")))
-    counts = rows.groupBy("bank").agg(
+    counts = docs.groupBy("bank").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("sentiment_label") == POSITIVE).alias("positive"),
         F.count_if(F.col("sentiment_label") == NEGATIVE).alias("negative"))
