@@ -101,8 +101,14 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), share: float = 1.5, m
     quota = F.greatest(F.lit(1), F.round(F.try_divide("target", F.sum("target").over(total)) * blocks)).cast("int")
     targets = targets.withColumn("blocks", F.coalesce(quota, F.lit(1))).withColumn("source_key", _key(F.col("source")))
     dealt = deal_blocks(targets, levels, seed)
-    earlier = Window.partitionBy("source_key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (slots.select("source_key", "slot", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("offset"))
+    # Totals run over groups of slots first, then inside each, so no task sums up all slots of a source.
+    earlier = lambda order, *keys: Window.partitionBy("source_key", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda size, window: F.coalesce(F.sum(size).over(window), F.lit(0))
+    slots = slots.withColumn("group", F.shiftright("slot", SLOT_BITS // 2))
+    groups = (slots.groupBy("source_key", "group").agg(F.sum("slot_size").alias("group_size"))
+              .select("source_key", "group", before("group_size", earlier("group")).alias("group_offset")))
+    offset = F.col("group_offset") + before("slot_size", earlier("slot", "group"))
+    offsets = (slots.join(groups, ["source_key", "group"]).select("source_key", "slot", offset.alias("offset"))
                .join(dealt.select("source_key", "source_size", "target", "blocks", "shard_ends"), "source_key"))
     within = Window.partitionBy("source_key", "slot").orderBy("place", "size")
     middle = F.col("offset") + F.sum("size").over(within) - F.col("size") / 2
