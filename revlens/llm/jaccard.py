@@ -12,14 +12,15 @@ class and are compared once. The join has three steps:
    predecessor's by the shingles in which the two differ.
 3. Connect. Links are joined into components.
 
-Large families are cut into blocks that meet pairwise, so that no task has to hold a family.
+Large families are cut by set size into strata, and strata into blocks. Only blocks whose sizes
+allow a link meet, two in a task, so that no task has to hold a family.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
@@ -28,7 +29,7 @@ from revlens.session import checkpoint_root
 
 COUNTERS = 1 << 24
 COUNTER_ROWS = 256
-BLOCK_SETS = 2048
+BLOCK_SETS = 256
 
 
 def class_of(shingles: np.ndarray) -> int:
@@ -176,6 +177,34 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
+def with_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Adds ``tiles``: the pairs of blocks (``row``, ``column``) in which a member is compared.
+
+    ``members`` has ``class``, ``family`` and ``n_shingles``. Sizes grow from one stratum to the next by the
+    largest ratio that linked sets can have, so links stay within a stratum or join neighbouring
+    ones. A family of at most ``BLOCK_SETS`` sets is one block.
+    """
+    # A little more than the exact ratio, so that rounding cannot set linked sets two strata apart.
+    ratio = max(100 / percent, 1.01) * (1 + 1e-9)
+    stratum = F.floor(F.log("n_shingles") / float(np.log(ratio))).cast("int")
+    strata = (members.groupBy("family", stratum.alias("stratum")).agg(F.count("*").alias("n"))
+              .groupBy("family").agg(F.sum("n").alias("n"), F.collect_list(F.struct("stratum", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))).alias("strata")))
+
+    def block(number: Column, part: Column) -> Column:
+        return F.struct(number.alias("stratum"), part.cast("int").alias("part"))
+
+    own = F.filter("strata", lambda s: s["stratum"] == F.col("stratum"))[0]["blocks"]
+    near = F.filter("strata", lambda s: F.abs(s["stratum"] - F.col("stratum")) <= 1)
+    blocks = F.flatten(F.transform(near, lambda s: F.transform(F.sequence(F.lit(0), s["blocks"] - 1), lambda part: block(s["stratum"], part))))
+    others = F.filter("blocks", lambda other: (F.size("blocks") == 1) | (other != F.col("block")))
+    whole, only = F.col("n") <= BLOCK_SETS, block(F.lit(0), F.lit(0))
+    return (members.withColumn("stratum", stratum).join(strata, "family")
+            .withColumns({"block": F.when(whole, only).otherwise(block(F.col("stratum"), F.pmod(F.xxhash64("class"), own))),
+                          "blocks": F.when(whole, F.array(only)).otherwise(blocks)})
+            .select(*members.columns, F.transform(others, lambda other: F.struct(
+                F.least("block", other).alias("row"), F.greatest("block", other).alias("column"))).alias("tiles")))
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` with the size of its shingle set and the set's class (null for an empty set)."""
     def measure(batches):
@@ -200,30 +229,28 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     family = connected_components(family_edges(named, shingle_counts(named), percent))
     listed = classes(docs).checkpoint()
-    least = listed.where("class is not null and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    members = family.join(least, family["node"] == least["class"]).select("doc_id", "class", F.col("root").alias("family")).checkpoint()
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    least = listed.where("class is not null and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+    members = (family.join(least, family["node"] == least["class"])
+               .select("doc_id", "class", "n_shingles", F.col("root").alias("family")).checkpoint())
+    block = "struct<stratum: int, part: int>"
 
     def read_sets(batches):
         for batch in batches:
             keep = [(i, s) for i, s in enumerate(shingle_sets(batch["text"])) if class_of(s) == batch["class"][i].as_py()]
             taken = batch.take(pa.array([i for i, _ in keep], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*(taken[c] for c in ("class", "family", "blocks", "block")), pa.array([s.tobytes() for _, s in keep], pa.binary())],
-                                             ["class", "family", "blocks", "block", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(taken[c] for c in ("class", "family", "tiles")), pa.array([s.tobytes() for _, s in keep], pa.binary())],
+                                             ["class", "family", "tiles", "shingles"])
 
-    sets = (named.join(members, "doc_id").select("text", "class", "family", "blocks", "block")
-            .mapInArrow(read_sets, "class long, family long, blocks int, block int, shingles binary"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = (sets.select("*", other.alias("other")).where("blocks = 1 or block <> other")
-             .select("class", "shingles", "family", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")))
+    sets = (named.join(with_tiles(members, percent), "doc_id").select("text", "class", "family", "tiles")
+            .mapInArrow(read_sets, f"class long, family long, tiles array<struct<row: {block}, column: {block}>>, shingles binary"))
+    met = sets.select("class", "shingles", "family", F.explode("tiles").alias("tile"))
 
     def compare(tile: pa.Table) -> pa.Table:
         names = tile["class"].to_pylist()
         pairs = links([np.frombuffer(s.as_py(), np.uint64) for s in tile["shingles"]], percent)
         return pa.table({"a": pa.array([names[a] for a, _ in pairs], pa.int64()), "b": pa.array([names[b] for _, b in pairs], pa.int64())})
 
-    linked = connected_components(tiles.groupBy("family", "row", "column").applyInArrow(compare, "a long, b long"))
+    linked = connected_components(met.groupBy("family", "tile").applyInArrow(compare, "a long, b long"))
     roots = least.join(linked, least["class"] == linked["node"], "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))
     first = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = roots.join(first, "root").select("class", "component_id")

@@ -68,6 +68,22 @@ def test_similar_documents_match_brute_force(spark, monkeypatch):
     assert jaccard.similar_documents(spark.createDataFrame([], DOC)).collect() == []
 
 
+def test_linked_sets_of_a_large_family_meet_and_distant_sizes_do_not(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
+    for percent in (50, 75, 100):
+        members = spark.createDataFrame([(n, 1, n) for n in range(1, 70)] + [(100 + n, 2, 60) for n in range(3)], "class long, family long, n_shingles int")
+        rows = jaccard.with_tiles(members, percent).collect()
+        met = {r["class"]: {(t.row, t.column) for t in r.tiles} for r in rows}
+        assert all(met[s] & met[t] for t in range(1, 70) for s in range(1, t + 1) if 100 * s >= percent * t)
+        assert not any(met[s] & met[t] for t in range(1, 70) for s in range(1, t) if 100 * 100 * s < 0.98 * percent * percent * t and percent < 100)
+        assert len({frozenset(met[100 + n]) for n in range(3)}) == len(met[100]) == 1
+        sizes = {}
+        for tiles in met.values():
+            for tile in tiles:
+                sizes[tile] = sizes.get(tile, 0) + 1
+        assert max(sizes.values()) <= 8 * jaccard.BLOCK_SETS
+
+
 def test_index_lists_are_joined_however_many_a_task_has():
     n = (1 << 23) + 5
     shingle = np.concatenate([np.arange(n), [0, n - 2, n - 1]])
