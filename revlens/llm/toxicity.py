@@ -22,6 +22,7 @@ BUCKETS = 1 << 20
 PRIOR = 0.5
 DRIFT = 1.2
 STEP = 0.05
+CHANCE = 0.05
 
 
 class Model(NamedTuple):
@@ -82,6 +83,11 @@ def evidence(found: list[tuple[int, int, float]], words: int, rate: float) -> fl
     return float(np.logaddexp.reduce([rate * total for _, _, total in found]) - np.log(words + 1.0))
 
 
+def significant(found: list[tuple[int, int, float]], words: int, rate: float, chance: float = CHANCE) -> list[tuple[int, int, float]]:
+    """Segments whose total a clean text of as many words reaches somewhere with a chance below ``chance``."""
+    return [f for f in found if -np.expm1(-words * np.exp(-rate * f[2])) < chance]
+
+
 def _word_buckets(column: pa.Array):
     for _, raw, offsets in text_blocks(column):
         hashes, first = block_words(raw, offsets, PUNCTUATION)
@@ -135,8 +141,8 @@ def _midpoint(x: np.ndarray, label: np.ndarray) -> float:
 def passages(text: Column, model: Model, docs: DataFrame) -> Column:
     """A struct of ``score`` (0 to 1), ``evidence``, and ``segments``: each toxic passage's first word, end and total.
 
-    A score of 0.5 or more marks a toxic text. Null and empty texts have no segments
-    and a score near 0.
+    A score of 0.5 or more marks a toxic text. The evidence counts all segments; listed are those that are
+    significant by themselves. Null and empty texts have no segments and a score near 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     segment = pa.struct([("first_word", pa.int32()), ("end_word", pa.int32()), ("total", pa.float64())])
@@ -151,7 +157,7 @@ def passages(text: Column, model: Model, docs: DataFrame) -> Column:
             found = segments(scores) if (scores > 0).any() else []
             x = evidence(found, len(scores), rate)
             rows.append({"score": float(1 / (1 + np.exp(-np.clip(x - midpoint, -30, 30)))), "evidence": x,
-                         "segments": [dict(zip(("first_word", "end_word", "total"), f)) for f in found]})
+                         "segments": [dict(zip(("first_word", "end_word", "total"), f)) for f in significant(found, len(scores), rate)]})
         return pa.array(rows, kind)
 
     return scan(text)

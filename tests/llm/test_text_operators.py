@@ -61,6 +61,18 @@ def test_segments_equal_recursive_definition():
         assert [g[:2] for g in got] == [w[:2] for w in recursive(x)]
 
 
+def test_passages_are_significant_as_often_as_stated():
+    rng = np.random.default_rng(8)
+    values, shares = np.array([-1.0, 1.0]), np.array([0.7, 0.3])
+    rate = toxicity.chance_rate(values, shares)
+    assert abs(rate - np.log(0.7 / 0.3)) < 1e-6
+    texts = [toxicity.segments(rng.choice(values, 500, p=shares)) for _ in range(600)]
+    kept = [toxicity.significant(found, 500, rate) for found in texts]
+    assert all(texts) and sum(map(bool, kept)) <= 1.5 * toxicity.CHANCE * len(texts)
+    faint, clear = (0, 1, 1.0), (5, 40, 30.0)
+    assert toxicity.significant([faint, clear], 500, rate) == [clear]
+
+
 def test_models_without_labels_and_odd_texts(spark):
     docs = spark.createDataFrame(ODD, DOC)
     none = docs.select("text", F.lit(1).alias("label")).where("false")
