@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.landing import latest_records
+from revlens.operators.text_ops import content_tokens
 
 RECORD = ("review_id", "app_id", "content", "score", "at", "fetched_at")
 HISTORY = ("review_id", "version", "app_id", "content", "score", "valid_from", "valid_to", "is_current")
@@ -71,6 +72,30 @@ def complaint_spikes(records: DataFrame, days: int = 28, worst: int = 2) -> Data
     return daily.withColumn("spike", F.coalesce(F.col("low") > F.col("baseline") + 3 * F.sqrt("baseline"), F.lit(False)))
 
 
+def word_surges(records: DataFrame, stop_words: DataFrame, months: int = 3, worst: int = 2, least: int = 3, z: float = 3.0) -> DataFrame:
+    """Words that stand in markedly more of an app's complaints of one month than in those of the ``months`` before.
+
+    Complaints are latest versions of at most ``worst`` stars; each counts once for a word. ``z`` compares the
+    two shares in standard errors. Words of fewer than ``least`` complaints are left out.
+    """
+    low = latest_records(records.select(*RECORD)).where(F.col("score") <= worst)
+    low = content_tokens(low, stop_words, "content", "words", "review_id").select("app_id", F.trunc(F.to_date("at"), "month").alias("month"), "words")
+    number = 12 * F.year("month") + F.month("month")
+
+    def before(*group: str) -> Column:
+        return F.coalesce(F.sum("n").over(Window.partitionBy(*group).orderBy(number).rangeBetween(-months, -1)), F.lit(0))
+
+    totals = low.groupBy("app_id", "month").agg(F.count("*").alias("n")).withColumn("n0", before("app_id"))
+    counts = (low.select("app_id", "month", F.explode(F.array_distinct("words")).alias("word"))
+              .groupBy("app_id", "month", "word").agg(F.count("*").alias("n"))
+              .withColumn("earlier", before("app_id", "word")).where(F.col("n") >= least).withColumnRenamed("n", "complaints"))
+    k, k0, n, n0 = (F.col(c) for c in ("complaints", "earlier", "n", "n0"))
+    p = (k + k0) / (n + n0)
+    score = F.round((k / n - k0 / n0) / F.sqrt(p * (1 - p) * (1 / n + 1 / n0)), 6)
+    return (counts.join(totals.where("n0 > 0"), ["app_id", "month"]).where(k + k0 < n + n0)
+            .select("app_id", "month", "word", "complaints", "earlier", score.alias("z")).where(F.col("z") >= z))
+
+
 def most_helpful(records: DataFrame, n: int = 10) -> DataFrame:
     """Per app, the ``n`` reviews with the most votes in their latest version; ties go to the newer, then the smaller id."""
     latest = latest_records(records.select(*RECORD, "thumbs_up_count"), ties=("thumbs_up_count",))

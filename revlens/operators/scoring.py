@@ -21,11 +21,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from revlens.functions.sentiment import sentiment_label, sentiment_score
+from revlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, sentiment_label, sentiment_score
 
 from revlens.session import checkpoint_root, ship_by_value
 
@@ -171,3 +171,35 @@ def fit_complaints(labeled: DataFrame, text: str = "review") -> PipelineModel |
     if len(counts) < 2:
         return next((float(value) for value in counts), 0.5)
     return fit_text_classifier(labeled.select(text, F.col("complaint").cast("double").alias("label")), text, "label")
+
+
+def evaluate_models(scores: DataFrame, rated: DataFrame) -> DataFrame:
+    """Per model, how its latest output for each review agrees with the stars in ``rated`` (``review_id``, ``rating``).
+
+    Four or five stars are positive, one or two negative; others don't count, nor do outputs that are not two finite numbers.
+    ``auc`` is the share of pairs of a positive and a negative review in which the positive one has the larger margin, ties
+    counting half; null without pairs. Margins are counted within narrow bins first, so that
+    only one row per bin is put in order for a whole model.
+    """
+    truth = rated.where(F.col("rating").isin(1, 2, 4, 5)).select("review_id", (F.col("rating") >= 4).alias("good"))
+    finite = F.forall("logits", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    latest = (scores.groupBy("model", "review_id").agg(F.max(F.struct("scored_at", "score_id", "logits"))["logits"].alias("logits"))
+              .where((F.size("logits") == 2) & finite))
+    label, good = sentiment_label("logits"), F.col("good")
+    margin = F.round(F.get("logits", F.lit(1)) - F.get("logits", F.lit(0)), 6)
+    counts = (latest.join(truth, "review_id").groupBy("model", margin.alias("margin"))
+              .agg(F.count_if(good).alias("pos"), F.count_if(~good).alias("neg"), F.count_if(label == NEUTRAL).alias("neutral"),
+                   F.count_if(label == F.when(good, POSITIVE).otherwise(NEGATIVE)).alias("correct"))
+              .withColumn("bin", F.floor(F.col("margin") * 1000)))
+
+    def below(*group: str, order: str) -> Column:
+        """Negative reviews before the current row."""
+        rows = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("neg").over(rows), F.lit(0)).cast("double")
+
+    bins = (counts.withColumn("won", F.col("pos") * (below("model", "bin", order="margin") + F.col("neg") / 2))
+            .groupBy("model", "bin").agg(*(F.sum(c).alias(c) for c in ("pos", "neg", "neutral", "correct", "won")))
+            .withColumn("won", F.col("won") + F.col("pos") * below("model", order="bin")))
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return bins.groupBy("model").agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("neutral").alias("neutral"),
+                                     F.sum("correct").alias("correct"), F.try_divide(F.sum("won"), pairs).alias("auc"))

@@ -14,6 +14,7 @@ cluster by its first three keywords, title-cased.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,38 @@ def theme_mentions(rows: DataFrame, themes: DataFrame, text: str = "review", out
     return _with_matches(rows, themes, text, out).withColumn(out, F.explode(out))
 
 
+def rating_drivers(rows: DataFrame, themes: DataFrame, group: str = "bank", penalty: float = 1.0) -> DataFrame:
+    """Per group and theme: how many reviews mention the theme, and the stars it adds or costs given the others mentioned.
+
+    Effects and a base per group minimise the squared errors of the ratings plus ``penalty`` times the squared effects.
+    Spark sums up, per group, how often two themes occur together; only these sums, a square of the number of
+    themes, reach the task that solves a group. Rows without group or rating are left out.
+    """
+    named = themes.select("theme_rank", F.col("theme_rank").cast("string").alias("theme"), "keywords")
+    matched = _with_matches(rows.where(F.col(group).isNotNull() & F.col("rating").isNotNull()), named, "review", "mentions")
+    alike = (matched.groupBy(F.col(group).alias("name"), F.concat(F.array(F.lit("base")), F.coalesce("mentions", F.array())).alias("terms"))
+             .agg(F.count("*").cast("double").alias("n"), F.sum("rating").cast("double").alias("stars")))
+    with_each = F.transform("terms", lambda t: F.struct(t, F.col("n"))).cast("array<struct<other: string, total: double>>")
+    with_stars = F.array(F.struct(F.lit("stars").alias("other"), F.col("stars").alias("total")))
+    sums = (alike.select("name", F.explode("terms").alias("term"), F.concat(with_each, with_stars).alias("others"))
+            .select("name", "term", F.inline("others")).groupBy("name", "term", "other").agg(F.sum("total").alias("total")))
+
+    def solve(table: pd.DataFrame) -> pd.DataFrame:
+        wide = table.pivot(index="term", columns="other", values="total").fillna(0.0)
+        terms = sorted(wide.index)
+        together = wide.loc[terms, terms].to_numpy()
+        effects = np.linalg.solve(together + np.diag([0.0 if t == "base" else penalty for t in terms]), wide.loc[terms, "stars"].to_numpy())
+        return pd.DataFrame({"name": table["name"].iloc[0], "found": [[
+            {"term": t, "mentions": int(n), "effect": float(e)} for t, n, e in zip(terms, together.diagonal(), effects)]]})
+
+    solved = sums.groupBy("name").applyInPandas(solve, "name string, found array<struct<term: string, mentions: bigint, effect: double>>")
+    rules = themes.agg(F.sort_array(F.collect_list(F.struct("theme_rank", "theme")))).scalar()
+    each = solved.select("name", "found", F.explode(rules).alias("rule"))
+    own = F.get(F.filter("found", lambda f: f["term"] == F.col("rule.theme_rank").cast("string")), F.lit(0))
+    return each.select(F.col("name").alias(group), "rule.theme_rank", "rule.theme", F.coalesce(own["mentions"], F.lit(0)).alias("mentions"),
+                       F.coalesce(F.round(own["effect"], 6), F.lit(0.0)).alias("effect"))
+
+
 def rule_char_ngrams(themes: DataFrame) -> DataFrame:
     """Character 2-, 3- and 4-gram counts of each (theme, keyword)."""
     kws = themes.select("theme_rank", F.explode(F.array_distinct("keywords")).alias("keyword"))

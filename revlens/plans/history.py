@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import history as H
 from revlens.operators.near_copies import near_copies
 from revlens.plans.common import table
-from revlens.plans.expected_sql import LATEST_RECORD_CTE
+from revlens.plans.expected_sql import LATEST_RECORD_CTE, STOP_LIST_CTE, content_tokens_sql
 from revlens.session import new_run_dir
 from revlens.sources.versions import open_warehouse
 
@@ -31,6 +31,11 @@ def complaint_spike_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.complaint_spikes(table(spark, base_dir, "app_reviews"))
 
 
+def complaint_word_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that became markedly more common in an app's complaints than in the three months before."""
+    return H.word_surges(table(spark, base_dir, "app_reviews"), table(spark, base_dir, "stop_words"))
+
+
 def helpful_reviews_per_app(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The reviews of each app that other users found most helpful."""
     return H.most_helpful(table(spark, base_dir, "app_reviews"), n)
@@ -71,3 +76,16 @@ WITH l AS (SELECT * FROM app_reviews QUALIFY row_number() OVER (PARTITION BY rev
 SELECT app_id, CAST(row_number() OVER (PARTITION BY app_id ORDER BY thumbs_up_count DESC, "at" DESC, review_id) AS INTEGER) AS rank,
        review_id, thumbs_up_count, "at", score, content
 FROM l QUALIFY rank <= 10"""
+
+COMPLAINT_WORD_SURGES_SQL = f"""WITH {LATEST_RECORD_CTE}, {STOP_LIST_CTE},
+low AS (SELECT app_id, CAST(date_trunc('month', "at") AS DATE) AS month, list_distinct({content_tokens_sql('content')}) AS words
+        FROM latest_record, stop_list WHERE score <= 2),
+t AS (SELECT app_id, month, count(*) AS n FROM low GROUP BY ALL),
+w AS (SELECT app_id, month, word, count(*) AS k FROM (SELECT app_id, month, unnest(words) AS word FROM low) GROUP BY ALL),
+c AS (SELECT w.*, t.n,
+        (SELECT coalesce(sum(o.n), 0) FROM t o WHERE o.app_id = w.app_id AND o.month < w.month AND o.month >= w.month - INTERVAL 3 MONTH) AS n0,
+        (SELECT coalesce(sum(o.k), 0) FROM w o WHERE o.app_id = w.app_id AND o.word = w.word AND o.month < w.month AND o.month >= w.month - INTERVAL 3 MONTH) AS k0
+      FROM w JOIN t USING (app_id, month) WHERE k >= 3),
+s AS (SELECT *, (k + k0) / (n + n0) AS p FROM c WHERE n0 > 0 AND k + k0 < n + n0)
+SELECT * FROM (SELECT app_id, month, word, k AS complaints, CAST(k0 AS BIGINT) AS earlier,
+                      round((k / n - k0 / n0) / sqrt(p * (1 - p) * (1 / n + 1 / n0)), 6) AS z FROM s) WHERE z >= 3"""

@@ -13,7 +13,7 @@ from revlens.operators.quality import reviews_per_group
 from revlens.operators.reports import sentiment_by_group, sentiment_distribution
 from revlens.plans.common import cleaned, scored, table
 from revlens.session import new_run_dir
-from revlens.plans.expected_sql import SCORED_CTE
+from revlens.plans.expected_sql import CLEANED_CTE, SCORED_CTE
 
 SEGMENT_BANK = "Nozuli Bank"
 SEGMENT_LABEL = NEGATIVE
@@ -131,6 +131,11 @@ def complaint_prediction_job(spark: SparkSession, base_dir: str, out_dir: str |
     return written
 
 
+def model_evaluation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare each model's stored outputs with the reviewers' own stars, to decide which model to run."""
+    return S.evaluate_models(table(spark, base_dir, "review_scores"), cleaned(spark, base_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _LABEL = """CASE WHEN logits IS NULL THEN NULL
@@ -166,3 +171,15 @@ SELECT bank, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS score
        count(*) FILTER (WHERE sentiment_label = 'NEGATIVE') / count(*) AS negative_share
 FROM scored WHERE bank IS NOT NULL AND date IS NOT NULL AND sentiment_label IS NOT NULL
 GROUP BY bank, month"""
+
+MODEL_EVALUATION_JOB_SQL = f"""WITH {CLEANED_CTE},
+last AS (SELECT * FROM review_scores QUALIFY row_number() OVER (PARTITION BY model, review_id ORDER BY scored_at DESC, score_id DESC) = 1),
+m AS (SELECT model, rating >= 4 AS good, {_LABEL} AS label, round(logits[2] - logits[1], 6) AS margin
+      FROM last JOIN cleaned USING (review_id)
+      WHERE rating IN (1, 2, 4, 5) AND len(logits) = 2 AND isfinite(logits[1]) AND isfinite(logits[2])),
+auc AS (SELECT p.model, avg(CASE WHEN p.margin > n.margin THEN 1 WHEN p.margin = n.margin THEN 0.5 ELSE 0 END) AS auc
+        FROM m p JOIN m n ON p.model = n.model AND p.good AND NOT n.good GROUP BY p.model)
+SELECT model, count(*) FILTER (WHERE good) AS positives, count(*) FILTER (WHERE NOT good) AS negatives,
+       count(*) FILTER (WHERE label = 'NEUTRAL') AS neutral,
+       count(*) FILTER (WHERE label = CASE WHEN good THEN 'POSITIVE' ELSE 'NEGATIVE' END) AS correct, any_value(auc) AS auc
+FROM m LEFT JOIN auc USING (model) GROUP BY model"""

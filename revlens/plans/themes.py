@@ -35,6 +35,12 @@ def theme_mentions_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("mentions")))
 
 
+def rating_drivers_by_bank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many stars each theme costs or earns a bank when the other themes of the same review are accounted for."""
+    rated = cleaned(spark, base_dir).where("rating BETWEEN 1 AND 5")
+    return TH.rating_drivers(rated, table(spark, base_dir, "theme_rules"))
+
+
 def keyword_char_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     return TH.rule_char_ngrams(table(spark, base_dir, "theme_rules"))
 
