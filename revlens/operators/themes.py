@@ -65,6 +65,11 @@ def theme_mentions(rows: DataFrame, themes: DataFrame, text: str = "review", out
     return _with_matches(rows, themes, text, out).withColumn(out, F.explode(out))
 
 
+def unmatched(rows: DataFrame, themes: DataFrame, text: str = "review") -> DataFrame:
+    """The rows whose lower-cased text holds no keyword of any theme."""
+    return _with_matches(rows, themes, text, "_found").where(F.coalesce(F.size("_found"), F.lit(0)) <= 0).drop("_found")
+
+
 def rating_drivers(rows: DataFrame, themes: DataFrame, group: str = "bank", penalty: float = 1.0) -> DataFrame:
     """Per group and theme: how many reviews mention the theme, and the stars it adds or costs given the others mentioned.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import history as H
 from revlens.operators.near_copies import near_copies
+from revlens.operators.replies import suggested_replies
 from revlens.plans.common import table
 from revlens.plans.expected_sql import LATEST_RECORD_CTE, STOP_LIST_CTE, content_tokens_sql
 from revlens.session import new_run_dir
@@ -46,6 +47,11 @@ def near_copied_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_copies(table(spark, base_dir, "app_reviews"))
 
 
+def reply_suggestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each unanswered complaint, the reply that the most similar answered review of the same app got."""
+    return suggested_replies(table(spark, base_dir, "app_reviews"))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _VERSIONS = """v AS (SELECT * FROM app_reviews QUALIFY row_number() OVER (PARTITION BY review_id, "at"

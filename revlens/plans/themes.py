@@ -9,8 +9,9 @@ from revlens.functions.sentiment import NEGATIVE, POSITIVE
 from revlens.functions.text import clean_basic, truncate_with_ellipsis
 from revlens.operators import keywords as K
 from revlens.operators import themes as TH
+from revlens.operators.coverage import covering_words
 from revlens.operators.reports import theme_distribution
-from revlens.operators.text_ops import preprocess
+from revlens.operators.text_ops import content_tokens
 from revlens.plans.common import cleaned, scored, table
 from revlens.plans.keywords import BY_BANK, CORPUS, POLARITY, corpus_terms
 from revlens.sources.csv_io import write_csv
@@ -41,6 +42,12 @@ def rating_drivers_by_bank(spark: SparkSession, base_dir: str) -> DataFrame:
     return TH.rating_drivers(rated, table(spark, base_dir, "theme_rules"))
 
 
+def theme_rule_suggestions(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """Keywords that would extend the theme rules to the most reviews that no theme covers yet."""
+    uncovered = TH.unmatched(cleaned(spark, base_dir).select("ingest_seq", "review"), table(spark, base_dir, "theme_rules"))
+    return covering_words(content_tokens(uncovered, table(spark, base_dir, "stop_words"), out="words"), n)
+
+
 def keyword_char_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     return TH.rule_char_ngrams(table(spark, base_dir, "theme_rules"))
 
