@@ -92,6 +92,22 @@ def test_index_lists_are_joined_however_many_a_task_has():
     assert list(zip(a.tolist(), b.tolist())) == [(0, n), (n - 2, n + 1), (n - 1, n + 2)] and len(left) == n
 
 
+def test_index_entries_take_few_bytes():
+    rng = np.random.default_rng(1)
+    entries = [rng.integers(0, 1 << bits, 1000) for bits in (48, 48, 31, 31)]
+    packed = jaccard.pack(entries)
+    assert len(packed) == 20 * 1000
+    assert all((a == b).all() for a, b in zip(jaccard.unpack(packed), entries, strict=True))
+
+
+def test_texts_without_possible_links_are_not_moved(spark):
+    ids = [*range(3000), -5, 2**62]
+    members = spark.createDataFrame([(i,) for i in (0, 17, 2999, -5, 2**62)], "doc_id long")
+    moved = jaccard.texts_of(spark.createDataFrame([(i, f"text {i}") for i in ids], DOC), members).collect()
+    assert {r.doc_id: r.text for r in moved} == {i: f"text {i}" for i in (0, 17, 2999, -5, 2**62)}
+    assert jaccard.texts_of(spark.createDataFrame([(1, "x")], DOC), members.where("false")).collect() == []
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 90)
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 20)
