@@ -1,6 +1,7 @@
 """Suggested keywords and replies match plain loops over small rows that the tests make up."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -81,3 +82,30 @@ def test_suggested_replies_are_the_most_similar(spark, seed):
 
 def test_suggested_replies_without_records(spark):
     assert suggested_replies(spark.createDataFrame([], RECORDS)).collect() == []
+
+
+def stored_bytes(spark):
+    """Bytes that tasks of this session keep on disk for each other."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return sum(os.path.getsize(os.path.join(d, f)) for root in folders for d, _, files in os.walk(root.getPath()) for f in files if f.endswith(".data"))
+
+
+def test_suggested_replies_move_long_texts_few_times(spark):
+    """The words of a text move with the text, not with each of its words."""
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = lambda: " ".join("".join(rng.choices(letters, k=2)) for _ in range(600))  # made up for the test
+    day = dt.datetime(2024, 1, 1)
+    records = [(f"r{i:02}", "a", text(), 1, day, day, f"reply {i}" if i % 2 else None, day) for i in range(60)]
+    words = {r[0]: set(r[2].split()) for r in records}
+    want = {a: max(len(words[a] & words[b]) / len(words[a] | words[b]) for b in words if int(b[1:]) % 2) for a in words if int(a[1:]) % 2 == 0}
+    rows = spark.createDataFrame(records, RECORDS)
+    before = stored_bytes(spark)
+    assert {r.review_id: r.similarity for r in suggested_replies(rows).collect()} == want
+    assert stored_bytes(spark) - before < 20 * sum(8 * len(w) for w in words.values())
+
+
+def test_suggested_replies_in_several_blocks(spark):
+    rows = spark.createDataFrame(made_up_reviews(random.Random(9), 250), RECORDS)
+    found = lambda **how: {r.review_id: r.similarity for r in suggested_replies(rows, **how).collect()}
+    assert found(block=7) == found() != {}
