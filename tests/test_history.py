@@ -14,7 +14,7 @@ from revlens.operators import warehouse as W
 from revlens.plans import warehouse as WP
 from revlens.session import new_run_dir
 from revlens.sources.versions import Conflict, open_warehouse
-from tests.helpers import data_dir
+from tests.helpers import data_dir, stored_bytes
 
 RECORDS = ("review_id string, app_id string, content string, score int, at timestamp_ntz, fetched_at timestamp_ntz, "
            "replied_at timestamp_ntz, thumbs_up_count long")
@@ -93,6 +93,18 @@ def test_near_copies_match_brute_force(spark):
     assert all(age[r.copy_of] < age[r.review_id] and r.similarity == alike(r.review_id, r.copy_of) >= 0.8 for r in got)
 
 
+def test_near_copies_move_long_texts_few_times(spark):
+    """Candidates are found without sending a text's words along with each of its keys."""
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [["".join(rng.choices(letters, k=2)) for _ in range(600)] for _ in range(60)]  # made up for the test
+    texts.append(texts[0][:-20])
+    rows = spark.createDataFrame([(f"r{i:02}", "a", " ".join(t), 1, day(i), day(99), None, 0) for i, t in enumerate(texts)], RECORDS)
+    before = stored_bytes(spark)
+    assert [(r.review_id, r.copy_of) for r in near_copies.near_copies(rows).collect()] == [("r60", "r00")]
+    assert stored_bytes(spark) - before < 20 * sum(8 * len(set(t)) for t in texts)
+
+
 def test_complaints_without_examples_of_both_kinds(spark):
     rows = spark.createDataFrame([("t", True), ("u", True)], "review string, complaint boolean")
     assert scoring.fit_complaints(rows) == 1.0 and scoring.fit_complaints(rows.where("false")) == 0.5

@@ -1,7 +1,6 @@
 """Suggested keywords and replies match plain loops over small rows that the tests make up."""
 
 import datetime as dt
-import os
 import random
 
 import pytest
@@ -9,6 +8,7 @@ import pytest
 from revlens.operators.coverage import covering_words
 from revlens.operators.replies import suggested_replies
 from revlens.operators.themes import unmatched
+from tests.helpers import stored_bytes
 
 RECORDS = ("review_id string, app_id string, content string, score int, at timestamp_ntz, fetched_at timestamp_ntz, "
            "reply_content string, replied_at timestamp_ntz")
@@ -84,12 +84,6 @@ def test_suggested_replies_without_records(spark):
     assert suggested_replies(spark.createDataFrame([], RECORDS)).collect() == []
 
 
-def stored_bytes(spark):
-    """Bytes that tasks of this session keep on disk for each other."""
-    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
-    return sum(os.path.getsize(os.path.join(d, f)) for root in folders for d, _, files in os.walk(root.getPath()) for f in files if f.endswith(".data"))
-
-
 def test_suggested_replies_move_long_texts_few_times(spark):
     """The words of a text move with the text, not with each of its words."""
     rng = random.Random(5)
